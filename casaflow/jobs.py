@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casaflow.operators import quality, reshape
+from casaflow.functions.ratios import growth_rate
+from casaflow.operators import growth, models, quality, releases, reshape, series, summaries, tiers
 from casaflow.plans.layers import Layers
 from casaflow.schemas import (
     HOME_FEED,
@@ -116,4 +117,308 @@ def mart_time_series_flagship(spark: SparkSession, data_dir: str) -> DataFrame:
     return Layers(spark, data_dir).mart_time_series
 
 
+def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key, not-null and length violations in the rows each feed offers for loading."""
+    layers = Layers(spark, data_dir)
+    home = reshape.wide_to_long(layers.home_feed, HOME_VALUE)
+    rent = reshape.wide_to_long(layers.rent_feed, RENT_VALUE)
+    return quality.constraint_violations(home, RAW_HOME).unionByName(quality.constraint_violations(rent, RAW_RENT))
+
+
+def stringify_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time-series mart with every column as text, nulls kept as nulls."""
+    mart = Layers(spark, data_dir).mart_time_series
+    return mart.select(*[F.col(c).cast("string").alias(c) for c in mart.columns])
+
+
+def quarantine_bad_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bad cells and conflicting keys kept out of raw_home and raw_rent, with a reason."""
+    layers = Layers(spark, data_dir)
+    q = layers.home_ingest.quarantine.unionByName(layers.rent_ingest.quarantine, allowMissingColumns=True)
+    return q.select("feed", "region_id", "date", "cell", "reason").distinct()
+
+
+# -- growth and per-region series ----------------------------------------------
+
+def rent_growth_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rent growth against the row twelve places earlier, per region and month."""
+    return growth.rent_growth_yoy(Layers(spark, data_dir).stg_rent)
+
+
+def calendar_yoy_home(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Home-value growth against the same calendar month a year earlier."""
+    return growth.calendar_yoy(Layers(spark, data_dir).stg_home)
+
+
+def month_over_month_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Home-value change against the previous calendar month."""
+    return growth.month_over_month(Layers(spark, data_dir).stg_home)
+
+
+def _price_vs_rent(layers: Layers) -> DataFrame:
+    return growth.price_vs_rent_growth(layers.mart_growth, growth.rent_growth_yoy(layers.stg_rent))
+
+
+def price_vs_rent_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Home-value growth beside rent growth and their spread."""
+    return _price_vs_rent(Layers(spark, data_dir))
+
+
+def affordability_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often prices outgrew rents over each region's latest twelve comparable months."""
+    return growth.affordability_pressure(_price_vs_rent(Layers(spark, data_dir)))
+
+
+def cagr_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compound annual growth rate from each region's first to last month."""
+    return growth.cagr(Layers(spark, data_dir).stg_home)
+
+
+def index_rebased(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Home values rebased to 100 at January 2015."""
+    return growth.index_rebased(Layers(spark, data_dir).stg_home)
+
+
+def event_window_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change in the year before and after the 2008 and 2020 shocks, per region."""
+    return growth.event_window_change(Layers(spark, data_dir).stg_home)
+
+
+def sustained_growth_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest rising and falling streaks per region."""
+    return growth.sustained_growth_runs(Layers(spark, data_dir).stg_home)
+
+
+def rolling_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row-over-row change with trailing 3- and 12-row means."""
+    return growth.rolling_momentum(Layers(spark, data_dir).stg_home)
+
+
+def drawdown_from_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance of each value below the region's running peak."""
+    return growth.drawdown_from_peak(Layers(spark, data_dir).stg_home)
+
+
+def recovery_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months each region took to regain its pre-2008 peak."""
+    return growth.recovery_time(Layers(spark, data_dir).stg_home)
+
+
+def interpolate_missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every month of each region's span, gaps filled by linear interpolation."""
+    return growth.interpolate_missing_months(Layers(spark, data_dir).stg_home)
+
+
+def seasonality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean month-over-month change by state and calendar month."""
+    return summaries.seasonality_profile(growth.monthly_changes(Layers(spark, data_dir).stg_home))
+
+
+def volatility_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard deviation of monthly changes over the last five years of data."""
+    stg = Layers(spark, data_dir).stg_home
+    latest = stg.agg(F.max("date")).first()[0]
+    return models.volatility(growth.monthly_changes(stg), latest)
+
+
+def _mom_with_state(stg: DataFrame) -> DataFrame:
+    mom = growth._calendar_prior(stg, "home_value", 1, "prior_value")
+    return mom.select("region_id", "state", "date", growth_rate("home_value", "prior_value").alias("mom_change"))
+
+
+def correlation_with_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of each region's monthly changes with its state's mean change."""
+    return models.correlation_with_state(_mom_with_state(Layers(spark, data_dir).stg_home))
+
+
+def anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months whose change is extreme against the region's own history."""
+    return models.anomaly_flags(growth.month_over_month(Layers(spark, data_dir).stg_home))
+
+
+def forecast_next_month_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-month home value from a log-linear trend over the latest two years."""
+    return models.forecast_next_month_trend(Layers(spark, data_dir).stg_home)
+
+
+# -- summaries and rankings across regions -------------------------------------
+
+def state_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, median, minimum and maximum home value per state and month."""
+    return summaries.state_monthly_summary(Layers(spark, data_dir).stg_home)
+
+
+def state_rent_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, median and mean rent per state and month."""
+    return summaries.state_rent_summary(Layers(spark, data_dir).stg_rent)
+
+
+def metro_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, median and mean home value per metro and month."""
+    return summaries.metro_monthly_summary(Layers(spark, data_dir).raw_home)
+
+
+def price_to_rent_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and mean price-to-rent ratio per state and month."""
+    return summaries.price_to_rent_by_state(Layers(spark, data_dir).mart_time_series)
+
+
+def local_vs_metro(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each local value against its metro's mean in the same month."""
+    return summaries.local_vs_metro(Layers(spark, data_dir).raw_home)
+
+
+def local_vs_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each value against its state's median in the same month."""
+    return summaries.local_vs_state(Layers(spark, data_dir).stg_home)
+
+
+def rank_regions_by_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank of each region's growth within its state, month by month."""
+    return summaries.rank_regions_by_growth(Layers(spark, data_dir).mart_growth)
+
+
+def top_growth_regions_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten fastest-growing regions of each state in its latest month."""
+    return summaries.top_growth_regions_by_state(Layers(spark, data_dir).mart_growth)
+
+
+def state_growth_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median growth per state and month, states ranked each month."""
+    return summaries.state_growth_ranking(Layers(spark, data_dir).mart_growth)
+
+
+def growth_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Growth decile of every region each month."""
+    return summaries.growth_deciles(Layers(spark, data_dir).mart_growth)
+
+
+def approx_state_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate home-value quartiles per state and month."""
+    return summaries.approx_state_quantiles(Layers(spark, data_dir).stg_home)
+
+
+def approx_reporting_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct regions reporting per metric and month."""
+    layers = Layers(spark, data_dir)
+    return summaries.approx_reporting_regions(layers.raw_home, layers.raw_rent)
+
+
+def approx_state_median_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median growth per state and month."""
+    return summaries.approx_state_median_growth(Layers(spark, data_dir).mart_growth)
+
+
+# -- feed and series profiles ---------------------------------------------------
+
+def coverage_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells present, missing and bad per feed and month column."""
+    layers = Layers(spark, data_dir)
+    return series.coverage_by_month({HOME_FEED: layers.home_feed, RENT_FEED: layers.rent_feed})
+
+
+def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of months missing inside each region's series."""
+    layers = Layers(spark, data_dir)
+    return series.series_gaps(layers.raw_home, layers.raw_rent)
+
+
+def series_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last month and completeness of every series."""
+    layers = Layers(spark, data_dir)
+    return series.series_span(layers.raw_home, layers.raw_rent)
+
+
+def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regions repeated in a feed and whether the copies agree."""
+    layers = Layers(spark, data_dir)
+    return series.duplicate_key_report({HOME_FEED: layers.home_feed, RENT_FEED: layers.rent_feed})
+
+
+def negative_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw home values and rents below zero."""
+    layers = Layers(spark, data_dir)
+    return series.negative_value_report(layers.raw_home, layers.raw_rent)
+
+
+def rent_only_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regions with staged rents but no staged home values."""
+    layers = Layers(spark, data_dir)
+    return series.rent_only_regions(layers.stg_rent, layers.stg_home)
+
+
+def region_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One descriptive row per region of either feed."""
+    layers = Layers(spark, data_dir)
+    return series.region_dimension(layers.home_feed, layers.rent_feed)
+
+
+def sample_region_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole home-value series of a seeded one-percent sample of regions."""
+    return series.sample_regions(Layers(spark, data_dir).stg_home)
+
+
+def tier_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-tier minus bottom-tier home values per region and month."""
+    return tiers.tier_gap(Layers(spark, data_dir).raw_tier)
+
+
+def tier_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-over-year growth of both tiers and its difference."""
+    return tiers.tier_divergence(Layers(spark, data_dir).raw_tier)
+
+
+# -- deliveries -------------------------------------------------------------------
+
+def dedupe_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivery once."""
+    return releases.dedupe_deliveries(Layers(spark, data_dir).releases)
+
+
+def late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries that arrived more than a week after their release."""
+    return releases.late_deliveries(Layers(spark, data_dir).releases)
+
+
+def release_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, bad, negative and stateless values per release and metric."""
+    return releases.release_validation(Layers(spark, data_dir).releases)
+
+
+def unknown_region_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries for regions neither feed knows."""
+    layers = Layers(spark, data_dir)
+    known = layers.home_feed.select("region_id").unionByName(layers.rent_feed.select("region_id"))
+    return releases.unknown_region_deliveries(layers.releases, known)
+
+
+def _merged(layers: Layers, as_of=None) -> DataFrame:
+    raw = releases.raw_long(layers.raw_home, layers.raw_rent)
+    won = releases.winners(releases.valid_deliveries(layers.releases, as_of))
+    return releases.merge_values(raw, won)
+
+
+def merge_releases_into_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw values with every delivery applied (batch upsert)."""
+    return _merged(Layers(spark, data_dir))
+
+
+def values_as_of_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw values as they stood once the June 2025 release was applied."""
+    import datetime as dt
+    return _merged(Layers(spark, data_dir), dt.date(2025, 6, 12))
+
+
+def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each delivered value was revised across releases."""
+    layers = Layers(spark, data_dir)
+    raw = releases.raw_long(layers.raw_home, layers.raw_rent)
+    return releases.revision_history(releases.valid_deliveries(layers.releases), raw)
+
+
+def release_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries, keys, new-month keys, revisions and late arrivals per release and metric."""
+    return releases.release_counts(releases.dedupe_deliveries(Layers(spark, data_dir).releases))
+
+
 __all__ = [name for name, value in globals().items() if callable(value) and getattr(value, "__module__", "") == __name__]

@@ -8,17 +8,17 @@ Rules, applied to the long rows whose cell is not missing:
 * a key that still has different rows is a *conflict*: every version goes to
   the quarantine with reason ``duplicate_key`` and the key is not loaded.
 
-Conflicts are found with one aggregation on the key that keeps the least and
-greatest row version; the two are equal exactly when the key has one version.
-Both are partial aggregates, so a key repeated very many times is combined
-map-side and never gathered into one task.
+Copies are removed by a hash aggregate over the whole row, which combines
+them map-side, so a row repeated very many times never gathers in one task;
+a window over the key then counts the distinct versions that remain. Loaded
+rows and conflicting versions come from the same plan.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casaflow.functions import cells
@@ -58,21 +58,21 @@ def ingest_feed(
     ids = [c for c in offered.columns if c not in ("date", "cell", "value")]
     version_cols = [c for c in ids if c not in key] + ["cell"]
 
-    good = offered.where(F.col("value").isNotNull())
-    version = F.struct(*[F.col(c) for c in version_cols])
-    per_key = good.groupBy(*key).agg(F.min(version).alias("lo"), F.max(version).alias("hi"))
-    single = per_key.where(F.col("lo").eqNullSafe(F.col("hi")))
-    table = single.select(
-        *[F.col(c) if c in key else F.col(f"lo.{c}").alias(c) for c in ids],
-        F.col("date"),
-        cells.parse_value("lo.cell").alias(measure),
+    # Distinct versions per key: identical rows collapse in a hash aggregate
+    # that combines copies map-side, then a window over the key counts the
+    # versions left. A key's window holds its versions only, never its copies.
+    versions = (
+        offered.where(F.col("value").isNotNull())
+        .groupBy(*key, *version_cols)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .withColumn("versions", F.count(F.lit(1)).over(Window.partitionBy(*key)))
+    )
+    table = versions.where(F.col("versions") == 1).select(
+        *ids, "date", cells.parse_value("cell").alias(measure)
     )
-
-    conflicting = per_key.where(~F.col("lo").eqNullSafe(F.col("hi"))).select(*key)
     conflicts = (
-        good.join(conflicting, list(key), "left_semi")
+        versions.where(F.col("versions") > 1)
         .select(*ids, "date", "cell")
-        .dropDuplicates()
         .withColumn("reason", F.lit(DUPLICATE_KEY))
     )
     bad = (

@@ -2,7 +2,7 @@
 
 A wide feed has identifier columns and one text column per month. Headers are
 classified on the driver (they are schema, bounded by the table width); rows
-are unpivoted by Spark with one ``inline`` generator whose month dates are
+are unpivoted by Spark with one ``stack`` generator whose month dates are
 literals, so no row ever parses a header and no shuffle is needed.
 """
 
@@ -68,27 +68,30 @@ def standardize_columns(df: DataFrame) -> DataFrame:
     return df.withColumnsRenamed(present) if present else df
 
 
-def _typed_id(df: DataFrame, name: str):
-    col = F.col(f"`{name}`")
-    return (col.cast("bigint") if name in INTEGER_IDS else col.cast("string")).alias(name)
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _typed_id_sql(name: str) -> str:
+    target = "BIGINT" if name in INTEGER_IDS else "STRING"
+    return f"CAST({_quote(name)} AS {target}) AS {_quote(name)}"
 
 
 def unpivot_cells(df: DataFrame, id_columns: list[str] | None = None, cell_name: str = "cell") -> DataFrame:
     """Every (feed row, month column) pair: identifiers, ``date`` and the raw cell text.
 
-    Nothing is filtered: missing cells are kept so callers can profile them.
+    One ``stack`` generator emits a (date, cell) pair per month column, with
+    the dates as literals; it is planned in milliseconds however wide the
+    feed is. Nothing is filtered: missing cells are kept so callers can
+    profile them.
     """
     columns = classify_columns(df.columns, id_columns)
-    ids = [c.name for c in columns if c.role == IDENTIFIER]
+    ids = [_typed_id_sql(c.name) for c in columns if c.role == IDENTIFIER]
     months = [c for c in columns if c.role == MONTH]
-    id_cols = [_typed_id(df, name) for name in ids]
     if not months:
-        return df.select(*id_cols, F.lit(None).cast("date").alias("date"), F.lit(None).cast("string").alias(cell_name)).where(F.lit(False))
-    pairs = F.array(*[
-        F.struct(F.lit(c.month).alias("date"), F.col(f"`{c.name}`").cast("string").alias(cell_name))
-        for c in months
-    ])
-    return df.select(*id_cols, F.inline(pairs))
+        return df.selectExpr(*ids, "CAST(NULL AS DATE) AS date", f"CAST(NULL AS STRING) AS {_quote(cell_name)}").where(F.lit(False))
+    pairs = ", ".join(f"DATE'{c.month.isoformat()}', CAST({_quote(c.name)} AS STRING)" for c in months)
+    return df.selectExpr(*ids, f"stack({len(months)}, {pairs}) AS (date, {_quote(cell_name)})")
 
 
 def wide_to_long(df: DataFrame, value_name: str, id_columns: list[str] | None = None) -> DataFrame:
