@@ -9,12 +9,16 @@ and return what was written, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casaflow.functions.ratios import growth_rate
 from casaflow.operators import growth, models, quality, releases, reshape, series, summaries, tiers
-from casaflow.plans.layers import Layers
+from casaflow.plans import incremental, refresh
+from casaflow.streaming import deliveries
+from casaflow.plans.layers import MISSING_CELL_SQL, Layers, layer_sql
 from casaflow.schemas import (
     HOME_FEED,
     HOME_VALUE,
@@ -22,6 +26,7 @@ from casaflow.schemas import (
     MART_TIME_SERIES,
     QUARANTINE,
     RAW_HOME,
+    RELEASES,
     RAW_RENT,
     RAW_TIER,
     RENT_FEED,
@@ -403,10 +408,9 @@ def merge_releases_into_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merged(Layers(spark, data_dir))
 
 
-def values_as_of_release(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw values as they stood once the June 2025 release was applied."""
-    import datetime as dt
-    return _merged(Layers(spark, data_dir), dt.date(2025, 6, 12))
+def values_as_of_release(spark: SparkSession, data_dir: str, release: dt.date = dt.date(2025, 6, 12)) -> DataFrame:
+    """Raw values as they stood once a given release (default June 2025) was applied."""
+    return _merged(Layers(spark, data_dir), release)
 
 
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -421,4 +425,151 @@ def release_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return releases.release_counts(releases.dedupe_deliveries(Layers(spark, data_dir).releases))
 
 
-__all__ = [name for name, value in globals().items() if callable(value) and getattr(value, "__module__", "") == __name__]
+# -- refreshes, appends and streams ---------------------------------------------------
+
+def ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both feeds into the raw layer; rows read, loaded and quarantined per feed."""
+    layers = Layers(spark, data_dir)
+    return refresh.ingest_feeds(spark, layers.home_feed, layers.rent_feed, TableStore.from_session(spark))
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild all six layer tables and return the quality report written for them.
+
+    Failed checks are in the report; the command line (``python -m casaflow
+    refresh``) ends the run in failure on them.
+    """
+    layers = Layers(spark, data_dir)
+    return refresh.full_refresh(spark, layers.home_feed, layers.rent_feed, TableStore.from_session(spark),
+                                fail_on_check=False)
+
+
+def resume_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run, or finish, the refresh identified by the feeds' contents, reusing finished layers."""
+    layers = Layers(spark, data_dir)
+    run_id = refresh.input_fingerprint(layers.home_feed, layers.rent_feed)
+    return refresh.full_refresh(spark, layers.home_feed, layers.rent_feed, TableStore.from_session(spark),
+                                run_id=run_id, fail_on_check=False)
+
+
+def append_home_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """raw_home after two appending loads of the home feed into an emptied table."""
+    layers = Layers(spark, data_dir)
+    store = TableStore.from_session(spark)
+    table = layers.raw_home
+    refresh.create_typed_table(spark, table.schema, RAW_HOME, store)
+    for _ in range(2):
+        refresh.append_feed(spark, layers.home_feed, HOME_VALUE, HOME_FEED, RAW_HOME, store)
+    return store.read(RAW_HOME)
+
+
+def write_clustered_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all layers clustered by state and date; returns mart_time_series read back."""
+    layers = Layers(spark, data_dir)
+    store = TableStore.from_session(spark)
+    refresh.write_clustered({
+        RAW_HOME: layers.raw_home, RAW_RENT: layers.raw_rent, STG_HOME: layers.stg_home,
+        STG_RENT: layers.stg_rent, MART_TIME_SERIES: layers.mart_time_series, MART_GROWTH: layers.mart_growth,
+    }, store)
+    return store.read(MART_TIME_SERIES)
+
+
+def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the marts, merge every delivery, then refresh only the touched regions in place."""
+    layers = Layers(spark, data_dir)
+    store = TableStore.from_session(spark)
+    store.replace(layers.mart_time_series, MART_TIME_SERIES, cluster_by=["state", "date"])
+    store.replace(layers.mart_growth, MART_GROWTH, cluster_by=["state", "date"])
+    won = releases.winners(releases.valid_deliveries(layers.releases))
+    ts, gr = incremental.refresh_marts(store.read(MART_TIME_SERIES), store.read(MART_GROWTH),
+                                       layers.raw_home, layers.raw_rent, won)
+    store.replace(ts, MART_TIME_SERIES, cluster_by=["state", "date"])
+    store.replace(gr, MART_GROWTH, cluster_by=["state", "date"])
+    return store.read(MART_TIME_SERIES)
+
+
+def _stream_deliveries(spark: SparkSession, data_dir: str, name: str) -> TableStore:
+    layers = Layers(spark, data_dir)
+    store = TableStore.from_session(spark)
+    fingerprint = refresh.input_fingerprint(layers.releases)
+    log = f"{name}_{fingerprint}"
+    stream = deliveries.read_delivery_stream(spark, data_dir, layers.releases.schema, file_glob=f"{RELEASES}.parquet")
+    deliveries.run_delivery_stream(stream, store, f"{name}_{fingerprint}", log=log)
+    return store, log
+
+
+def stream_merge_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries applied as a stream (resumable), then the merged raw values."""
+    layers = Layers(spark, data_dir)
+    store, log = _stream_deliveries(spark, data_dir, "merge_releases")
+    return deliveries.merged_values(store, layers.raw_home, layers.raw_rent, log)
+
+
+def stream_release_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running release counts maintained from the delivery stream."""
+    store, log = _stream_deliveries(spark, data_dir, "release_counts")
+    return deliveries.release_counts(store, log)
+
+
+def pivot_mart_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time-series mart back in wide form: one row per region, one home-value column per
+    month of the home feed (named as in the feed), for spreadsheet and BI exports."""
+    layers = Layers(spark, data_dir)
+    months = [c for c in reshape.classify_columns(layers.home_feed.columns) if c.role == reshape.MONTH]
+    mart = layers.mart_time_series.withColumn("_col", F.concat(F.lit("m_"), F.date_format("date", "yyyy_MM_dd")))
+    return mart.groupBy("region_id", "region_name", "state").pivot(
+        "_col", [f"m_{c.month.strftime('%Y_%m_%d')}" for c in months]
+    ).agg(F.first("home_value"))
+
+
+__all__ = [name for name, value in globals().items()
+           if callable(value) and getattr(value, "__module__", "") == __name__ and not name.startswith("_")]
+
+
+# DuckDB SQL stating what the jobs above return, for tests.
+WIDE_TO_LONG_SQL = layer_sql(f"""
+SELECT region_id, size_rank, region_name, region_type, state_name, metro, county_name, date, cell AS home_value
+FROM home_long WHERE NOT {MISSING_CELL_SQL}""")
+
+QUARANTINE_BAD_CELLS_SQL = layer_sql("""
+SELECT 'home_value_feed' AS feed, region_id, date, cell, 'bad_value' AS reason FROM home_offered WHERE value IS NULL
+UNION
+SELECT 'home_value_feed', region_id, date, cell, 'duplicate_key' FROM home_good
+WHERE (region_id, date) NOT IN (SELECT (region_id, date) FROM home_single)
+UNION
+SELECT 'rent_feed', region_id, date, cell, 'bad_value' FROM rent_offered WHERE value IS NULL
+UNION
+SELECT 'rent_feed', region_id, date, cell, 'duplicate_key' FROM rent_good
+WHERE (region_id, date) NOT IN (SELECT (region_id, date) FROM rent_single)""")
+
+CHECK_CONSTRAINTS_SQL = layer_sql(f"""
+SELECT table_name, rule, CAST(violations AS BIGINT) AS violations FROM (
+  SELECT 'raw_home' AS table_name, 'duplicate_key' AS rule,
+         (SELECT count(*) FROM (SELECT region_id, date FROM offered_home GROUP BY ALL HAVING count(*) > 1)) AS violations
+  UNION ALL SELECT 'raw_home', 'null_key', (SELECT count_if(region_id IS NULL OR date IS NULL) FROM offered_home)
+  UNION ALL SELECT 'raw_home', 'region_name_length', (SELECT count_if(length(region_name) > 255) FROM offered_home)
+  UNION ALL SELECT 'raw_home', 'region_type_length', (SELECT count_if(length(region_type) > 50) FROM offered_home)
+  UNION ALL SELECT 'raw_home', 'state_name_length', (SELECT count_if(length(state_name) > 2) FROM offered_home)
+  UNION ALL SELECT 'raw_rent', 'duplicate_key',
+         (SELECT count(*) FROM (SELECT region_id, date FROM offered_rent GROUP BY ALL HAVING count(*) > 1))
+  UNION ALL SELECT 'raw_rent', 'null_key', (SELECT count_if(region_id IS NULL OR date IS NULL) FROM offered_rent)
+  UNION ALL SELECT 'raw_rent', 'region_name_length', (SELECT count_if(length(region_name) > 255) FROM offered_rent)
+  UNION ALL SELECT 'raw_rent', 'region_type_length', (SELECT count_if(length(region_type) > 50) FROM offered_rent)
+  UNION ALL SELECT 'raw_rent', 'state_name_length', (SELECT count_if(length(state_name) > 2) FROM offered_rent)
+)""", f"""offered_home AS (SELECT * FROM home_long WHERE NOT {MISSING_CELL_SQL}),
+offered_rent AS (SELECT * FROM rent_long WHERE NOT {MISSING_CELL_SQL})""")
+
+APPEND_HOME_FEED_SQL = layer_sql("SELECT * FROM raw_home UNION ALL SELECT * FROM raw_home")
+
+INGEST_FEEDS_SQL = layer_sql("""
+SELECT 'home_value_feed' AS feed, (SELECT count(*) FROM home_value_feed) AS wide_rows,
+       CAST((SELECT count(*) FROM (DESCRIBE home_value_feed) WHERE column_name LIKE 'm\\_%' ESCAPE '\\') AS INTEGER) AS month_columns,
+       (SELECT count(*) FROM raw_home) AS loaded_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (value) FROM home_offered WHERE value IS NULL
+                              UNION SELECT * FROM home_good WHERE (region_id, date) NOT IN (SELECT (region_id, date) FROM home_single))) AS quarantined_rows
+UNION ALL
+SELECT 'rent_feed', (SELECT count(*) FROM rent_feed),
+       CAST((SELECT count(*) FROM (DESCRIBE rent_feed) WHERE column_name LIKE 'm\\_%' ESCAPE '\\') AS INTEGER),
+       (SELECT count(*) FROM raw_rent),
+       (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (value) FROM rent_offered WHERE value IS NULL
+                              UNION SELECT * FROM rent_good WHERE (region_id, date) NOT IN (SELECT (region_id, date) FROM rent_single)))""")

@@ -16,16 +16,26 @@ from pyspark.sql import functions as F
 from casaflow.functions.dates import month_end_of_index, month_index, months_between_ends
 from casaflow.functions.ratios import growth_rate, positive_ratio, relative_change
 from casaflow.operators.marts import add_row_lag
+from casaflow.plans.layers import layer_sql
 
-BY_REGION = Window.partitionBy("region_id")
-IN_ORDER = BY_REGION.orderBy("date")
-# Calendar-month frames: order by month number so a range frame of -k..-k
-# reaches exactly k calendar months back.
-BY_MONTH = BY_REGION.orderBy("_month")
+
+
+def _by_region():
+    return Window.partitionBy("region_id")
+
+
+def _in_order():
+    return _by_region().orderBy("date")
+
+
+def _by_month():
+    # Calendar-month frames: order by month number so a range frame of -k..-k
+    # reaches exactly k calendar months back.
+    return _by_region().orderBy("_month")
 
 
 def _calendar_prior(df: DataFrame, measure: str, months: int, out: str) -> DataFrame:
-    frame = BY_MONTH.rangeBetween(-months, -months)
+    frame = _by_month().rangeBetween(-months, -months)
     return (
         df.withColumn("_month", month_index("date"))
         .withColumn(out, F.max(measure).over(frame))
@@ -79,7 +89,7 @@ def price_vs_rent_growth(mart_growth: DataFrame, rent_growth: DataFrame) -> Data
 
 def affordability_pressure(spreads: DataFrame, window_rows: int = 12) -> DataFrame:
     """Per region, over its latest ``window_rows`` comparable months: how often prices outgrew rents."""
-    latest_first = BY_REGION.orderBy(F.col("date").desc())
+    latest_first = _by_region().orderBy(F.col("date").desc())
     recent = spreads.withColumn("_n", F.row_number().over(latest_first)).where(F.col("_n") <= window_rows)
     return recent.groupBy("region_id").agg(
         F.max("date").alias("latest_date"),
@@ -115,7 +125,7 @@ def cagr(stg_home: DataFrame) -> DataFrame:
 
 def index_rebased(stg_home: DataFrame, base_month: dt.date = dt.date(2015, 1, 31)) -> DataFrame:
     """Home values as an index, 100 at ``base_month``, for regions with a positive base value."""
-    base = F.max(F.when(F.col("date") == F.lit(base_month), F.col("home_value"))).over(BY_REGION)
+    base = F.max(F.when(F.col("date") == F.lit(base_month), F.col("home_value"))).over(_by_region())
     return (
         stg_home.withColumn("base_value", base)
         .where(F.col("base_value") > 0)
@@ -172,12 +182,12 @@ def event_window_change(stg_home: DataFrame, events=EVENT_DATES) -> DataFrame:
 
 def sustained_growth_runs(stg_home: DataFrame) -> DataFrame:
     """Longest run of rising and of falling rows per region, with its first and last date."""
-    prev = F.lag("home_value").over(IN_ORDER)
+    prev = F.lag("home_value").over(_in_order())
     direction = F.when(F.col("home_value") > prev, 1).when(F.col("home_value") < prev, -1).otherwise(0)
     steps = stg_home.select("region_id", "date", "home_value").withColumn("_dir", direction)
     # A new run starts wherever the direction changes; runs of 0 are not runs.
     starts = steps.withColumn(
-        "_run", F.sum(F.when(F.col("_dir") != F.lag("_dir", 1, 99).over(IN_ORDER), 1).otherwise(0)).over(IN_ORDER)
+        "_run", F.sum(F.when(F.col("_dir") != F.lag("_dir", 1, 99).over(_in_order()), 1).otherwise(0)).over(_in_order())
     )
     runs = (
         starts.where(F.col("_dir") != 0)
@@ -205,20 +215,20 @@ def sustained_growth_runs(stg_home: DataFrame) -> DataFrame:
 
 def rolling_momentum(stg_home: DataFrame) -> DataFrame:
     """Row-over-row change and its trailing 3- and 12-row means (nulls skipped)."""
-    mom = growth_rate("home_value", F.lag("home_value").over(IN_ORDER))
+    mom = growth_rate("home_value", F.lag("home_value").over(_in_order()))
     with_mom = stg_home.select("region_id", "date", mom.alias("mom"))
     return with_mom.select(
         "region_id",
         "date",
         "mom",
-        F.avg("mom").over(IN_ORDER.rowsBetween(-2, 0)).alias("avg_mom_3"),
-        F.avg("mom").over(IN_ORDER.rowsBetween(-11, 0)).alias("avg_mom_12"),
+        F.avg("mom").over(_in_order().rowsBetween(-2, 0)).alias("avg_mom_3"),
+        F.avg("mom").over(_in_order().rowsBetween(-11, 0)).alias("avg_mom_12"),
     )
 
 
 def drawdown_from_peak(stg_home: DataFrame) -> DataFrame:
     """Running peak per region and how far each value stands below it."""
-    peak = F.max("home_value").over(IN_ORDER.rowsBetween(Window.unboundedPreceding, 0))
+    peak = F.max("home_value").over(_in_order().rowsBetween(Window.unboundedPreceding, 0))
     return stg_home.select("region_id", "date", "home_value", peak.alias("running_peak")).withColumn(
         "drawdown", relative_change("home_value", "running_peak")
     )
@@ -228,10 +238,10 @@ def recovery_time(stg_home: DataFrame, peak_by: dt.date = dt.date(2007, 12, 31),
                   trough_by: dt.date = dt.date(2012, 12, 31)) -> DataFrame:
     """Pre-bust peak, post-peak trough and the months taken to regain the peak."""
     before = F.col("date") <= F.lit(peak_by)
-    with_peak = stg_home.withColumn("peak_value", F.max(F.when(before, F.col("home_value"))).over(BY_REGION))
+    with_peak = stg_home.withColumn("peak_value", F.max(F.when(before, F.col("home_value"))).over(_by_region()))
     with_peak = with_peak.withColumn(
         "peak_date",
-        F.min(F.when(before & (F.col("home_value") == F.col("peak_value")), F.col("date"))).over(BY_REGION),
+        F.min(F.when(before & (F.col("home_value") == F.col("peak_value")), F.col("date"))).over(_by_region()),
     ).where(F.col("peak_date").isNotNull())
     after_peak = F.col("date") > F.col("peak_date")
     per_region = with_peak.groupBy("region_id", "peak_date", "peak_value").agg(
@@ -256,8 +266,8 @@ def interpolate_missing_months(stg_home: DataFrame) -> DataFrame:
         month_index("date").alias("_m"),
         (F.col("home_value") * 100).cast("bigint").alias("_c0"),
     )
-    rows = rows.withColumn("_m1", F.lead("_m").over(BY_REGION.orderBy("_m"))).withColumn(
-        "_c1", F.lead("_c0").over(BY_REGION.orderBy("_m"))
+    rows = rows.withColumn("_m1", F.lead("_m").over(_by_region().orderBy("_m"))).withColumn(
+        "_c1", F.lead("_c0").over(_by_region().orderBy("_m"))
     )
     # Each row emits itself and the months up to (not including) the next row.
     last = F.coalesce(F.col("_m1") - 1, F.col("_m"))
@@ -282,3 +292,119 @@ def monthly_changes(stg_home: DataFrame) -> DataFrame:
     return mom.where(F.col("_prior") > 0).select(
         "region_id", "state", "date", growth_rate("home_value", "_prior").alias("change")
     )
+
+
+# DuckDB SQL stating the same results over the source tables, for tests.
+
+RENT_GROWTH_YOY_SQL = layer_sql("""
+SELECT *, CASE WHEN rent_value_last_year > 0
+               THEN CAST(rent_value - rent_value_last_year AS DOUBLE) / CAST(rent_value_last_year AS DOUBLE) END
+          AS rent_value_yoy
+FROM (SELECT region_id, region_name, state, date, rent_value,
+             lag(rent_value, 12) OVER (PARTITION BY region_id ORDER BY date) AS rent_value_last_year
+      FROM stg_rent)""")
+
+CALENDAR_YOY_HOME_SQL = layer_sql("""
+SELECT h.region_id, h.date, h.home_value, p.home_value AS home_value_last_year,
+       CASE WHEN p.home_value > 0
+            THEN CAST(h.home_value - p.home_value AS DOUBLE) / CAST(p.home_value AS DOUBLE) END AS home_value_yoy
+FROM stg_home h LEFT JOIN stg_home p
+  ON p.region_id = h.region_id AND p.date = last_day(h.date - INTERVAL 12 MONTH)""")
+
+MONTH_OVER_MONTH_CHANGE_SQL = layer_sql("""
+SELECT h.region_id, h.date, h.home_value, p.home_value AS prior_value,
+       CASE WHEN p.home_value > 0
+            THEN CAST(h.home_value - p.home_value AS DOUBLE) / CAST(p.home_value AS DOUBLE) END AS mom_change
+FROM stg_home h LEFT JOIN stg_home p
+  ON p.region_id = h.region_id AND p.date = last_day(h.date - INTERVAL 1 MONTH)""")
+
+_SPREADS = """rent_yoy AS (
+  SELECT region_id, date, CAST(rent_value - lag(rent_value, 12) OVER w AS DOUBLE)
+         / CAST(lag(rent_value, 12) OVER w AS DOUBLE) AS rent_value_yoy,
+         lag(rent_value, 12) OVER w AS prior
+  FROM stg_rent WINDOW w AS (PARTITION BY region_id ORDER BY date)
+),
+spreads AS (
+  SELECT g.region_id, g.region_name, g.state, g.date, g.home_value_yoy, r.rent_value_yoy,
+         g.home_value_yoy - r.rent_value_yoy AS spread
+  FROM mart_growth g JOIN rent_yoy r USING (region_id, date)
+  WHERE g.home_value_yoy IS NOT NULL AND r.prior > 0
+)"""
+
+PRICE_VS_RENT_GROWTH_SQL = layer_sql("SELECT * FROM spreads", _SPREADS)
+
+AFFORDABILITY_PRESSURE_SQL = layer_sql("""
+SELECT region_id, max(date) AS latest_date, arg_max(spread, date) AS latest_spread,
+       CAST(count(*) AS INTEGER) AS months_compared, CAST(count_if(spread > 0) AS INTEGER) AS months_price_faster
+FROM (SELECT *, row_number() OVER (PARTITION BY region_id ORDER BY date DESC) AS n FROM spreads)
+WHERE n <= 12 GROUP BY region_id""", _SPREADS)
+
+CAGR_BY_REGION_SQL = layer_sql("""
+SELECT region_id, first_date, first_value, last_date, last_value, months,
+       CASE WHEN months >= 12 AND first_value > 0 AND last_value > 0
+            THEN pow(CAST(last_value AS DOUBLE) / CAST(first_value AS DOUBLE), 12.0 / months) - 1 END AS cagr
+FROM (SELECT region_id, min(date) AS first_date, arg_min(home_value, date) AS first_value,
+             max(date) AS last_date, arg_max(home_value, date) AS last_value,
+             CAST((year(max(date)) * 12 + month(max(date))) - (year(min(date)) * 12 + month(min(date))) AS INTEGER) AS months
+      FROM stg_home GROUP BY region_id)""")
+
+INDEX_REBASED_SQL = layer_sql("""
+SELECT h.region_id, h.date, h.home_value, b.home_value AS base_value,
+       CAST(h.home_value * 100 AS DOUBLE) / CAST(b.home_value AS DOUBLE) AS index_value
+FROM stg_home h JOIN stg_home b ON b.region_id = h.region_id AND b.date = DATE '2015-01-31'
+WHERE b.home_value > 0""")
+
+EVENT_WINDOW_CHANGE_SQL = layer_sql("""
+SELECT e AS event_date, region_id, value_before, value_at_event, value_after,
+       CASE WHEN value_before > 0 THEN CAST(value_at_event AS DOUBLE) / CAST(value_before AS DOUBLE) - 1 END AS before_change,
+       CASE WHEN value_at_event > 0 THEN CAST(value_after AS DOUBLE) / CAST(value_at_event AS DOUBLE) - 1 END AS after_change
+FROM (SELECT e, region_id, max(v) FILTER (WHERE k = 'b') AS value_before, max(v) FILTER (WHERE k = 'e') AS value_at_event,
+             max(v) FILTER (WHERE k = 'f') AS value_after
+      FROM (SELECT ev.e, 'b' AS k, h.region_id, h.home_value AS v FROM ev JOIN stg_home h ON h.date = ev.b
+            UNION ALL SELECT ev.e, 'e', h.region_id, h.home_value FROM ev JOIN stg_home h ON h.date = ev.e
+            UNION ALL SELECT ev.e, 'f', h.region_id, h.home_value FROM ev JOIN stg_home h ON h.date = ev.f)
+      GROUP BY e, region_id)
+WHERE value_before IS NOT NULL AND value_at_event IS NOT NULL AND value_after IS NOT NULL""", """ev AS (
+  SELECT e, last_day(e - INTERVAL 12 MONTH) AS b, last_day(e + INTERVAL 12 MONTH) AS f
+  FROM (VALUES (DATE '2008-09-30'), (DATE '2020-03-31')) t(e)
+)""")
+
+ROLLING_MOMENTUM_SQL = layer_sql("""
+SELECT region_id, date, mom,
+       avg(mom) OVER (PARTITION BY region_id ORDER BY date ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS avg_mom_3,
+       avg(mom) OVER (PARTITION BY region_id ORDER BY date ROWS BETWEEN 11 PRECEDING AND CURRENT ROW) AS avg_mom_12
+FROM (SELECT region_id, date,
+             CASE WHEN lag(home_value) OVER w > 0
+                  THEN CAST(home_value - lag(home_value) OVER w AS DOUBLE) / CAST(lag(home_value) OVER w AS DOUBLE) END AS mom
+      FROM stg_home WINDOW w AS (PARTITION BY region_id ORDER BY date))""")
+
+DRAWDOWN_FROM_PEAK_SQL = layer_sql("""
+SELECT region_id, date, home_value, running_peak,
+       CASE WHEN running_peak > 0 THEN CAST(home_value AS DOUBLE) / CAST(running_peak AS DOUBLE) - 1 END AS drawdown
+FROM (SELECT region_id, date, home_value,
+             max(home_value) OVER (PARTITION BY region_id ORDER BY date ROWS UNBOUNDED PRECEDING) AS running_peak
+      FROM stg_home)""")
+
+_RECOVERY_CTES = """peaks AS (
+  SELECT region_id, max(home_value) AS peak_value FROM stg_home WHERE date <= DATE '2007-12-31' GROUP BY region_id
+), peak_dates AS (
+  SELECT p.region_id, p.peak_value, min(h.date) AS peak_date
+  FROM peaks p JOIN stg_home h ON h.region_id = p.region_id AND h.home_value = p.peak_value AND h.date <= DATE '2007-12-31'
+  GROUP BY ALL
+)"""
+
+RECOVERY_TIME_SQL = layer_sql("""
+SELECT p.region_id, p.peak_date, p.peak_value,
+       min(h.home_value) FILTER (WHERE h.date <= DATE '2012-12-31') AS trough_value,
+       min(h.date) FILTER (WHERE h.home_value >= p.peak_value) AS recovery_date,
+       CAST((year(min(h.date) FILTER (WHERE h.home_value >= p.peak_value)) * 12
+             + month(min(h.date) FILTER (WHERE h.home_value >= p.peak_value)))
+            - (year(p.peak_date) * 12 + month(p.peak_date)) AS INTEGER) AS months_to_recover
+FROM peak_dates p LEFT JOIN stg_home h ON h.region_id = p.region_id AND h.date > p.peak_date
+GROUP BY p.region_id, p.peak_date, p.peak_value""", _RECOVERY_CTES)
+
+SEASONALITY_PROFILE_SQL = layer_sql("""
+SELECT h.state, CAST(month(h.date) AS INTEGER) AS month, count(*) AS changes,
+       avg(CAST(h.home_value - p.home_value AS DOUBLE) / CAST(p.home_value AS DOUBLE)) AS mean_change
+FROM stg_home h JOIN stg_home p ON p.region_id = h.region_id AND p.date = last_day(h.date - INTERVAL 1 MONTH)
+WHERE p.home_value > 0 GROUP BY ALL""")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casaflow.functions import cells
+from casaflow.plans.layers import CELL_VALUE_SQL, MISSING_CELL_SQL, layer_sql
 
 KEY = ["metric", "region_id", "date"]
 IDENTIFIERS = ["size_rank", "region_name", "region_type", "state_name"]
@@ -182,3 +183,80 @@ def merge_into_raw(raw: DataFrame, won: DataFrame, measure: str, metric: str) ->
         else:
             cols.append(F.when(from_raw, F.col(c)).alias(c))
     return merged.select(*cols)
+
+
+# DuckDB SQL stating the same results over the source tables, for tests.
+DEDUPE_DELIVERIES_SQL = "SELECT DISTINCT * FROM value_releases"
+
+LATE_DELIVERIES_SQL = """
+SELECT DISTINCT delivery_id, metric, region_id, date, release_date, received_at,
+       (epoch_us(received_at) - epoch_us(CAST(release_date AS TIMESTAMP))) / 86400e6 AS days_late
+FROM value_releases
+WHERE epoch_us(received_at) - epoch_us(CAST(release_date AS TIMESTAMP)) > 604800e6"""
+
+_DELIVERIES = f"""d AS (
+  SELECT DISTINCT * FROM value_releases
+), classed AS (
+  SELECT *, CASE WHEN {MISSING_CELL_SQL.replace('cell', 'value')} THEN 'missing'
+                 WHEN {CELL_VALUE_SQL.replace('cell', 'value')} IS NULL THEN 'bad' ELSE 'present' END AS status,
+         {CELL_VALUE_SQL.replace('cell', 'value')} AS parsed
+  FROM d
+), valid AS (
+  SELECT delivery_id, metric, region_id, date, parsed AS value, release_date, received_at
+  FROM classed WHERE status = 'present'
+)"""
+
+RELEASE_VALIDATION_SQL = layer_sql("""
+SELECT release_date, metric, count(*) AS deliveries, count_if(status = 'missing') AS missing_values,
+       count_if(status = 'bad') AS bad_values, count_if(status = 'present' AND parsed < 0) AS negative_values,
+       count_if(state_name IS NULL) AS null_states
+FROM classed GROUP BY release_date, metric""", _DELIVERIES)
+
+STREAM_RELEASE_COUNTS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM value_releases)
+SELECT release_date, metric, count(*) AS deliveries,
+       count(DISTINCT (region_id, date)) AS distinct_keys,
+       count(DISTINCT (region_id, date)) FILTER (WHERE date = last_day(release_date - INTERVAL 1 MONTH)) AS new_month_keys,
+       count(DISTINCT (region_id, date)) FILTER (WHERE date <> last_day(release_date - INTERVAL 1 MONTH)) AS revised_keys,
+       count_if(epoch_us(received_at) - epoch_us(CAST(release_date AS TIMESTAMP)) > 604800e6) AS late_deliveries
+FROM d GROUP BY release_date, metric"""
+
+UNKNOWN_REGION_DELIVERIES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM value_releases
+           WHERE region_id NOT IN (SELECT region_id FROM home_value_feed UNION SELECT region_id FROM rent_feed))
+SELECT metric, region_id, count(*) AS deliveries, min(date) AS first_date, max(date) AS last_date,
+       arg_max(region_name, (received_at, delivery_id)) AS region_name,
+       arg_max(state_name, (received_at, delivery_id)) AS state_name
+FROM d GROUP BY metric, region_id"""
+
+_RAW_LONG = """raw_long AS (
+  SELECT 'home_value' AS metric, region_id, date, home_value AS value FROM raw_home
+  UNION ALL SELECT 'rent_value', region_id, date, rent_value FROM raw_rent
+)"""
+
+
+def _merge_sql(as_of: str | None) -> str:
+    cond = f"WHERE release_date <= DATE '{as_of}'" if as_of else ""
+    return layer_sql(f"""
+SELECT coalesce(r.metric, w.metric) AS metric, coalesce(r.region_id, w.region_id) AS region_id,
+       coalesce(r.date, w.date) AS date, coalesce(w.value, r.value) AS value, w.release_date
+FROM raw_long r FULL JOIN (
+  SELECT metric, region_id, date, arg_max(value, (release_date, received_at, delivery_id)) AS value,
+         max(release_date) AS release_date
+  FROM valid {cond} GROUP BY metric, region_id, date
+) w ON r.metric = w.metric AND r.region_id = w.region_id AND r.date = w.date""", _DELIVERIES + ",\n" + _RAW_LONG)
+
+
+MERGE_RELEASES_INTO_RAW_SQL = _merge_sql(None)
+VALUES_AS_OF_RELEASE_SQL = _merge_sql("2025-06-12")
+
+REVISION_HISTORY_SQL = layer_sql("""
+SELECT v.metric, v.region_id, v.date, count(*) AS deliveries, count(DISTINCT v.release_date) AS releases,
+       any_value(r.value) AS feed_value,
+       arg_min(v.value, (v.release_date, v.received_at, v.delivery_id)) AS first_value,
+       arg_max(v.value, (v.release_date, v.received_at, v.delivery_id)) AS last_value,
+       CAST(arg_max(v.value, (v.release_date, v.received_at, v.delivery_id))
+            - coalesce(any_value(r.value), arg_min(v.value, (v.release_date, v.received_at, v.delivery_id)))
+            AS DECIMAL(13,2)) AS change
+FROM valid v LEFT JOIN raw_long r ON r.metric = v.metric AND r.region_id = v.region_id AND r.date = v.date
+GROUP BY v.metric, v.region_id, v.date""", _DELIVERIES + ",\n" + _RAW_LONG)

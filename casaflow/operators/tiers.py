@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from casaflow.functions.ratios import positive_ratio
 from casaflow.operators.marts import add_row_lag
+from casaflow.plans.layers import layer_sql
 
 TOP, BOTTOM = "top", "bottom"
 
@@ -42,3 +43,22 @@ def tier_divergence(raw_tier: DataFrame) -> DataFrame:
     return _pair(growth, "tier_value_yoy", ("top_yoy", "bottom_yoy")).select(
         "region_id", "date", "top_yoy", "bottom_yoy", (F.col("top_yoy") - F.col("bottom_yoy")).alias("divergence")
     )
+
+
+# DuckDB SQL stating the same results over the source tables, for tests.
+TIER_GAP_SQL = layer_sql("""
+SELECT t.region_id, t.date, t.tier_value AS top_value, b.tier_value AS bottom_value,
+       CAST(t.tier_value - b.tier_value AS DECIMAL(13,2)) AS gap,
+       CASE WHEN b.tier_value > 0 THEN CAST(t.tier_value AS DOUBLE) / CAST(b.tier_value AS DOUBLE) END AS tier_ratio
+FROM raw_tier t JOIN raw_tier b ON b.region_id = t.region_id AND b.date = t.date
+WHERE t.tier = 'top' AND b.tier = 'bottom'""")
+
+TIER_DIVERGENCE_SQL = layer_sql("""
+SELECT t.region_id, t.date, t.y AS top_yoy, b.y AS bottom_yoy, t.y - b.y AS divergence
+FROM yoy t JOIN yoy b ON b.region_id = t.region_id AND b.date = t.date
+WHERE t.tier = 'top' AND b.tier = 'bottom' AND t.y IS NOT NULL AND b.y IS NOT NULL""", """yoy AS (
+  SELECT region_id, tier, date,
+         CASE WHEN lag(tier_value, 12) OVER w > 0
+              THEN CAST(tier_value - lag(tier_value, 12) OVER w AS DOUBLE) / CAST(lag(tier_value, 12) OVER w AS DOUBLE) END AS y
+  FROM raw_tier WINDOW w AS (PARTITION BY region_id, tier ORDER BY date)
+)""")

@@ -97,6 +97,9 @@ _CELL_RULES = """
          THEN TRY_CAST(trim(cell) AS DECIMAL(12,2)) END"""
 _MISSING = """(cell IS NULL OR trim(cell) IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'NULL', 'null', 'None', '#N/A', '<NA>'))"""
 
+MISSING_CELL_SQL = _MISSING
+CELL_VALUE_SQL = _CELL_RULES
+
 LAYER_CTES_SQL = f"""
 home_long AS (
     SELECT region_id, size_rank, region_name, region_type, state_name, metro, county_name,
@@ -158,9 +161,11 @@ mart_growth AS (
 )"""
 
 
-def layer_sql(select: str) -> str:
-    """A DuckDB query over the source tables: the layer CTEs followed by ``select``."""
-    return f"WITH {LAYER_CTES_SQL}\n{select}"
+def layer_sql(select: str, ctes: str = "") -> str:
+    """A DuckDB query over the source tables: the layer CTEs, any further ``ctes``
+    (``name AS (...)``, comma-separated), then ``select``."""
+    more = f",\n{ctes}" if ctes else ""
+    return f"WITH {LAYER_CTES_SQL}{more}\n{select}"
 
 
 RAW_HOME_SQL = layer_sql("SELECT * FROM raw_home")

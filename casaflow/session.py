@@ -25,10 +25,16 @@ def build_session(app_name: str = "casaflow", master: str | None = None) -> Spar
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set by the cluster."""
+    """The shared checkpoint folder: ``spark.checkpoint.dir`` as the cluster sets it.
+
+    Only where it is unset does this choose one, ``_checkpoints`` under the
+    table store root, which is shared storage wherever tables are.
+    """
     directory = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not directory:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        from casaflow.sinks.store import warehouse_root
+
+        directory = f"{warehouse_root(spark).rstrip('/')}/_checkpoints"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(directory)
     return directory

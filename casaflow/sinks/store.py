@@ -38,6 +38,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._log: list | None = None
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> TableStore:
@@ -45,23 +46,25 @@ class TableStore:
 
     # -- commit log ---------------------------------------------------------
 
-    def commits(self) -> list:
-        """Every commit record, oldest first (metadata only, a few rows per write)."""
-        try:
-            log = self.spark.read.schema(LOG_DDL).json(f"{self.root}/{LOG_DIR}")
-            rows = log.collect()
-        except AnalysisException:
-            return []
-        return sorted(rows, key=lambda r: r.committed_at)
+    def commits(self, refresh: bool = False) -> list:
+        """Every commit record, oldest first (metadata only, one small row per write).
+
+        The log is read once per store object and extended by its own writes;
+        ``refresh`` re-reads it to see other writers' commits.
+        """
+        if self._log is None or refresh:
+            try:
+                rows = self.spark.read.schema(LOG_DDL).json(f"{self.root}/{LOG_DIR}").collect()
+            except AnalysisException:
+                rows = []
+            self._log = sorted(rows, key=lambda r: r.committed_at)
+        return self._log
 
     def _commit(self, table: str, mode: str, path: str, run_id: str | None, rows: int) -> None:
         record = [(table, mode, path, run_id, rows, time.time_ns())]
-        (
-            self.spark.createDataFrame(record, LOG_DDL)
-            .coalesce(1)
-            .write.mode("append")
-            .json(f"{self.root}/{LOG_DIR}")
-        )
+        commit = self.spark.createDataFrame(record, LOG_DDL)
+        commit.coalesce(1).write.mode("append").json(f"{self.root}/{LOG_DIR}")
+        self.commits().append(commit.first())
 
     def _visible(self, table: str) -> list:
         visible: list = []
@@ -82,6 +85,10 @@ class TableStore:
         visible = self._visible(table)
         return bool(visible) and visible[0].run_id == run_id
 
+    def has_commit(self, table: str, run_id: str) -> bool:
+        """True when ``run_id`` has ever committed a write to ``table``."""
+        return any(c.table == table and c.run_id == run_id for c in self.commits())
+
     def read(self, table: str) -> DataFrame:
         """The table's current contents."""
         visible = self._visible(table)
