@@ -14,9 +14,11 @@ import struct
 
 from tokenizers import Tokenizer
 
-PROBES = ("ab  cd\n\tef gh", "x 's it's  12 3!? é\u0301 \u0301e", " lead and trail ", "Word, ÉCOLE. straße;")
-#: A word of Latin letters and the marks after it, which the split pattern separates from the word.
-PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?%&*#$]*)")
+PROBES = ("ab  cd\n\tef gh", "x 's it's  12 3!? é\u0301 \u0301e", " lead and trail ", "Word, ÉCOLE. straße; (a-, 12%")
+#: Marks that the split pattern separates from a letter or digit before them.
+MARKS = b".,;:!?%&*#$"
+#: Words whose letters have one composed form and one lower case in every library.
+LATIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 class ChunkEncoder:
@@ -28,7 +30,7 @@ class ChunkEncoder:
     and encodes whole texts instead, with the same ids.
     """
 
-    def __init__(self, path: str, capacity: int = 1_000_000) -> None:
+    def __init__(self, path: str, capacity: int = 1_600_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
@@ -40,30 +42,34 @@ class ChunkEncoder:
         self.by_chunk = all(
             self._whole(text) == b"".join(self._whole(chunk) for chunk in text.split()) for text in PROBES
         )
-        self.plain = all(self._chunk(chunk) == self._whole(chunk) for text in PROBES for chunk in text.split())
+        self.plain = all(
+            self._chunk(chunk.encode()) == self._whole(chunk) for text in PROBES for chunk in text.split()
+        )
 
     def _whole(self, text: str) -> bytes:
         return _as_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _merge(self, word: str) -> bytes:
+    def _merge(self, letters: str) -> bytes:
         """Ids of one lower-case word straight from the merges, past the normalizer and the splitter."""
-        return _as_bytes([t.id for t in self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(BYTE_LETTERS))])
-
-    def _chunk(self, chunk: str) -> bytes:
-        match = PLAIN.fullmatch(chunk) if self.plain else None
-        if not match:
-            return self._whole(chunk)
-        word, marks = match.groups()
-        if marks:
-            return self._recall(word.encode()) + self._recall(marks.encode())
-        return self._merge(word.lower())
+        return _as_bytes([token.id for token in self.tokenizer.model.tokenize(letters)])
+
+    def _chunk(self, chunk: bytes) -> bytes:
+        if self.plain:
+            if chunk.isalpha():  # ASCII letters only: their vocabulary letters are themselves
+                return self._merge(chunk.lower().decode())
+            word = chunk.rstrip(MARKS)
+            if word != chunk and word[-1:].isalnum():
+                return self._recall(word) + self._recall(chunk[len(word) :])
+            text = chunk.decode()
+            if LATIN.fullmatch(text):
+                return self._merge(text.lower().encode().decode("latin-1").translate(BYTE_LETTERS))
+        return self._whole(chunk.decode())
 
     def _recall(self, chunk: bytes) -> bytes:
-        ids = self.known.get(chunk) or self.older.get(chunk)
+        ids = self.known.get(chunk)
         if ids is None:
-            text = chunk.decode()
-            ids = self._chunk(text) if text[0].isalpha() else self._whole(text)
-        self.known[chunk] = ids
+            ids = self.older.get(chunk)
+            ids = self.known[chunk] = self._chunk(chunk) if ids is None else ids
         return ids
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
@@ -80,7 +86,7 @@ class ChunkEncoder:
         known, older = self.known, self.older
         for chunk in set().union(*chunks).difference(known):
             ids = older.get(chunk)
-            known[chunk] = self._chunk(chunk.decode()) if ids is None else ids
+            known[chunk] = self._chunk(chunk) if ids is None else ids
         find = self.known.__getitem__
         return [b"".join(map(find, own)) for own in chunks]
 
