@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casaflow.llm import dialogues, exact_copies, mixing, packing, token_counts, token_files
+from casaflow.llm import (
+    dialogues,
+    edit_fingerprints,
+    exact_copies,
+    mixing,
+    packing,
+    page_text,
+    token_counts,
+    token_files,
+)
 from casaflow.llm.tables import new_folder
 
 
@@ -54,3 +63,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Find the documents whose text equals another's, and which of them stays."""
     return exact_copies.exact_copies(_table(spark, folder, "documents"))
+
+
+def edit_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint every document and an edited form of it, and compare both with it and with the next document."""
+    return edit_fingerprints.compare_with_edits(_table(spark, folder, "documents"))
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the article of every web page, without navigation, adverts and other boilerplate."""
+    return page_text.extract_pages(_table(spark, folder, "pages"))
