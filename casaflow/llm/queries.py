@@ -12,6 +12,7 @@ from casaflow.llm import (
     edit_fingerprints,
     exact_copies,
     mixing,
+    near_copies,
     packing,
     page_text,
     token_counts,
@@ -73,3 +74,8 @@ def edit_comparison(spark: SparkSession, folder: str) -> DataFrame:
 def page_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the article of every web page, without navigation, adverts and other boilerplate."""
     return page_text.extract_pages(_table(spark, folder, "pages"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents that share four fifths of their four-word shingles."""
+    return near_copies.near_copies(_table(spark, folder, "documents"), words=4, percent=80)
