@@ -106,6 +106,7 @@ def packed_sequences(pieces: DataFrame) -> DataFrame:
     grouped = pieces.groupBy("sequence_id").agg(F.array_sort(F.collect_list(piece)).alias("pieces"))
     return grouped.select(
         "sequence_id",
+        F.col("pieces.doc_id").alias("doc_ids"),
         F.aggregate("pieces", F.lit(0).cast("long"), lambda n, p: n + p["length"]).alias("n_tokens"),
         F.expr("transform(pieces, p -> struct(p.doc_id, p.start, p.offset, p.length))").alias("documents"),
         F.expr("aggregate(pieces, cast('' as binary), (all, p) -> concat(all, p.ids))").alias("ids"),

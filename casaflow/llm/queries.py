@@ -15,6 +15,7 @@ from casaflow.llm import (
     near_copies,
     packing,
     page_text,
+    quality,
     token_counts,
     token_files,
 )
@@ -79,3 +80,11 @@ def page_articles(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents that share four fifths of their four-word shingles."""
     return near_copies.near_copies(_table(spark, folder, "documents"), words=4, percent=80)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality, and say whether it is kept."""
+    docs = _table(spark, folder, "documents")
+    model = quality.train(docs, _table(spark, folder, "labels"))
+    scored = quality.with_quality(docs, model).select("doc_id", F.col("_quality").alias("quality"))
+    return scored.withColumn("kept", F.col("quality") >= 0.5)
