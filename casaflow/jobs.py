@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from casaflow.functions.ratios import growth_rate
 from casaflow.operators import growth, models, quality, releases, reshape, series, summaries, tiers
-from casaflow.plans import incremental, refresh
-from casaflow.streaming import deliveries
+from casaflow.plans import incremental, merge, refresh
 from casaflow.plans.layers import MISSING_CELL_SQL, Layers, layer_sql
 from casaflow.schemas import (
     HOME_FEED,
@@ -36,6 +35,10 @@ from casaflow.schemas import (
     TIER_FEED,
 )
 from casaflow.sinks.store import TableStore
+from casaflow.streaming import deliveries
+
+#: Table that notes what each feed load read, loaded and kept out.
+LOAD_REPORTS = "load_reports"
 
 
 # -- reshaping and ingest -----------------------------------------------------
@@ -53,26 +56,32 @@ def classify_feed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _publish_ingest(spark: SparkSession, result, table: str) -> DataFrame:
+def _publish_ingest(spark: SparkSession, feed: DataFrame, result, table: str) -> DataFrame:
+    """Store the table and its quarantine, and note in ``load_reports`` the rows read, loaded and kept out."""
     store = TableStore.from_session(spark)
-    store.replace(result.table, table)
-    store.replace(result.quarantine, f"{QUARANTINE}_{table}")
+    loaded = store.replace(result.table, table)
+    kept_out = store.replace(result.quarantine, f"{QUARANTINE}_{table}")
+    report = [(table, feed.count(), loaded, kept_out)]
+    store.append(spark.createDataFrame(report, "table STRING, rows_read BIGINT, rows_loaded BIGINT, rows_quarantined BIGINT"), LOAD_REPORTS)
     return store.read(table)
 
 
 def ingest_home_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace raw_home with the typed long home values; bad cells and conflicts go to quarantine."""
-    return _publish_ingest(spark, Layers(spark, data_dir).home_ingest, RAW_HOME)
+    layers = Layers(spark, data_dir)
+    return _publish_ingest(spark, layers.home_feed, layers.home_ingest, RAW_HOME)
 
 
 def ingest_rent_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace raw_rent with the typed long rents; bad cells and conflicts go to quarantine."""
-    return _publish_ingest(spark, Layers(spark, data_dir).rent_ingest, RAW_RENT)
+    layers = Layers(spark, data_dir)
+    return _publish_ingest(spark, layers.rent_feed, layers.rent_ingest, RAW_RENT)
 
 
 def ingest_tier_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace raw_tier with the typed long tier values, identifiers named explicitly."""
-    return _publish_ingest(spark, Layers(spark, data_dir).tier_ingest, RAW_TIER)
+    layers = Layers(spark, data_dir)
+    return _publish_ingest(spark, layers.tier_feed, layers.tier_ingest, RAW_TIER)
 
 
 def build_stg_home(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,17 +113,8 @@ def build_mart_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 23-row quality report over the six layers as a refresh builds them."""
-    layers = Layers(spark, data_dir)
-    tables = {
-        RAW_HOME: layers.raw_home,
-        RAW_RENT: layers.raw_rent,
-        STG_HOME: layers.stg_home,
-        STG_RENT: layers.stg_rent,
-        MART_TIME_SERIES: layers.mart_time_series,
-        MART_GROWTH: layers.mart_growth,
-    }
-    return quality.quality_report(tables)
+    """The 23-row quality report over the six layers, each built once, stored and read once."""
+    return full_refresh(spark, data_dir)
 
 
 def mart_time_series_flagship(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -403,9 +403,19 @@ def _merged(layers: Layers, as_of=None) -> DataFrame:
     return releases.merge_values(raw, won)
 
 
+def _raw_tables(spark: SparkSession, layers: Layers) -> TableStore:
+    store = TableStore.from_session(spark)
+    store.replace(layers.raw_home, RAW_HOME)
+    store.replace(layers.raw_rent, RAW_RENT)
+    return store
+
+
 def merge_releases_into_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw values with every delivery applied (batch upsert)."""
-    return _merged(Layers(spark, data_dir))
+    """Load raw_home and raw_rent, upsert every delivery into them and return the merged values."""
+    layers = Layers(spark, data_dir)
+    store = _raw_tables(spark, layers)
+    merge.upsert_deliveries(store, layers.releases, anew=True)
+    return merge.merged_values(store)
 
 
 def values_as_of_release(spark: SparkSession, data_dir: str, release: dt.date = dt.date(2025, 6, 12)) -> DataFrame:
@@ -488,38 +498,49 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(MART_TIME_SERIES)
 
 
-def _stream_deliveries(spark: SparkSession, data_dir: str, name: str) -> TableStore:
-    layers = Layers(spark, data_dir)
-    store = TableStore.from_session(spark)
-    fingerprint = refresh.input_fingerprint(layers.releases)
-    log = f"{name}_{fingerprint}"
-    stream = deliveries.read_delivery_stream(spark, data_dir, layers.releases.schema, file_glob=f"{RELEASES}.parquet")
-    deliveries.run_delivery_stream(stream, store, f"{name}_{fingerprint}", log=log)
-    return store, log
+def _delivery_stream(spark: SparkSession, data_dir: str, layers: Layers) -> DataFrame:
+    return deliveries.read_delivery_stream(spark, data_dir, layers.releases.schema, file_glob=f"{RELEASES}.parquet")
 
 
 def stream_merge_releases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliveries applied as a stream (resumable), then the merged raw values."""
+    """Upsert deliveries into raw_home and raw_rent batch by batch, resuming where an earlier run stopped.
+
+    The raw tables start from the feeds and the deliveries that were applied before.
+    """
     layers = Layers(spark, data_dir)
-    store, log = _stream_deliveries(spark, data_dir, "merge_releases")
-    return deliveries.merged_values(store, layers.raw_home, layers.raw_rent, log)
+    name = f"merge_{refresh.input_fingerprint(layers.home_feed, layers.rent_feed, layers.releases)}"
+    store = _raw_tables(spark, layers)
+    applied = f"{merge.APPLIED}_{name}"
+    if store.exists(applied):
+        merge.update_raw_tables(store, applied)
+    deliveries.run_delivery_stream(_delivery_stream(spark, data_dir, layers),
+                                   lambda batch: merge.upsert_deliveries(store, batch, applied), name)
+    return merge.merged_values(store, applied)
 
 
 def stream_release_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running release counts maintained from the delivery stream."""
-    store, log = _stream_deliveries(spark, data_dir, "release_counts")
-    return deliveries.release_counts(store, log)
+    """Running counts per release and metric, kept up to date from the delivery stream."""
+    layers = Layers(spark, data_dir)
+    store = TableStore.from_session(spark)
+    name = f"counts_{refresh.input_fingerprint(layers.releases)}"
+    deliveries.run_delivery_stream(_delivery_stream(spark, data_dir, layers),
+                                   lambda batch: deliveries.count_batch(store, batch, f"log_{name}", name), name)
+    return store.read(name)
 
 
 def pivot_mart_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time-series mart back in wide form: one row per region, one home-value column per
+    """The time-series mart back in wide form: one row per region with its latest name and state, one home-value column per
     month of the home feed (named as in the feed), for spreadsheet and BI exports."""
     layers = Layers(spark, data_dir)
     months = [c for c in reshape.classify_columns(layers.home_feed.columns) if c.role == reshape.MONTH]
-    mart = layers.mart_time_series.withColumn("_col", F.concat(F.lit("m_"), F.date_format("date", "yyyy_MM_dd")))
-    return mart.groupBy("region_id", "region_name", "state").pivot(
+    mart = layers.mart_time_series
+    latest = mart.groupBy("region_id").agg(F.max(F.struct("date", "region_name", "state")).alias("_l"))
+    month = F.concat(F.lit("m_"), F.date_format("date", "yyyy_MM_dd"))
+    values = mart.withColumn("_col", month).groupBy("region_id").pivot(
         "_col", [f"m_{c.month.strftime('%Y_%m_%d')}" for c in months]
     ).agg(F.first("home_value"))
+    named = latest.select("region_id", "_l.region_name", "_l.state")
+    return named.join(values, "region_id")
 
 
 __all__ = [name for name, value in globals().items()

@@ -273,10 +273,10 @@ def interpolate_missing_months(stg_home: DataFrame) -> DataFrame:
     last = F.coalesce(F.col("_m1") - 1, F.col("_m"))
     filled = rows.withColumn("_k", F.explode(F.sequence(F.lit(0), last - F.col("_m"))))
     n = F.col("_m1") - F.col("_m")
-    num = (F.col("_c1") - F.col("_c0")) * F.col("_k")
-    # Integer division rounded half away from zero: exact, no double rounding.
-    step = F.signum(num).cast("bigint") * F.floor((F.abs(num) * 2 + n) / (n * 2)).cast("bigint")
-    cents = F.when(F.col("_k") == 0, F.col("_c0")).otherwise(F.col("_c0") + step)
+    # The whole value as a fraction of n, so that a half cent rounds away from zero and not towards either neighbour.
+    filled = filled.withColumn("_n", n).withColumn("_num", F.col("_c0") * n + (F.col("_c1") - F.col("_c0")) * F.col("_k"))
+    away = F.signum("_num").cast("bigint") * F.expr("(abs(_num) * 2 + _n) div (_n * 2)")
+    cents = F.when(F.col("_k") == 0, F.col("_c0")).otherwise(away)
     return filled.select(
         "region_id",
         month_end_of_index(F.col("_m") + F.col("_k")).alias("date"),

@@ -8,15 +8,18 @@ Rules, applied to the long rows whose cell is not missing:
 * a key that still has different rows is a *conflict*: every version goes to
   the quarantine with reason ``duplicate_key`` and the key is not loaded.
 
-Copies are removed by a hash aggregate over the whole row, which combines
-them map-side, so a row repeated very many times never gathers in one task;
-a window over the key then counts the distinct versions that remain. Loaded
-rows and conflicting versions come from the same plan.
+Nearly all regions occur once in a feed, which a count over the key column of
+the wide feed shows. Their rows go from scan to table without a shuffle. Only
+for repeated regions are versions compared: copies are removed by a hash
+aggregate over the whole row, which combines them map-side, and a window over
+the key counts the distinct versions that remain.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,29 +57,32 @@ def ingest_feed(
     The quarantine has the identifiers, ``date``, the raw ``cell``, ``reason``
     and ``feed``, one row per distinct version.
     """
-    offered = offered_rows(feed, id_columns)
-    ids = [c for c in offered.columns if c not in ("date", "cell", "value")]
+    feed = standardize_columns(feed)
+    subject = [c for c in key if c != "date"]
+    repeated = feed.groupBy(*subject).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    repeated = repeated.select(*[F.col(c).alias(f"_{c}") for c in subject])
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in subject])
+    once = offered_rows(feed.join(repeated, same, "left_anti"), id_columns)
+    several = offered_rows(feed.join(repeated, same, "left_semi"), id_columns)
+    ids = [c for c in once.columns if c not in ("date", "cell", "value")]
     version_cols = [c for c in ids if c not in key] + ["cell"]
 
-    # Distinct versions per key: identical rows collapse in a hash aggregate
-    # that combines copies map-side, then a window over the key counts the
-    # versions left. A key's window holds its versions only, never its copies.
     versions = (
-        offered.where(F.col("value").isNotNull())
+        several.where(F.col("value").isNotNull())
         .groupBy(*key, *version_cols)
         .agg(F.count(F.lit(1)).alias("copies"))
         .withColumn("versions", F.count(F.lit(1)).over(Window.partitionBy(*key)))
     )
-    table = versions.where(F.col("versions") == 1).select(
-        *ids, "date", cells.parse_value("cell").alias(measure)
-    )
+    agreed = versions.where(F.col("versions") == 1).select(*ids, "date", cells.parse_value("cell").alias(measure))
+    table = once.where(F.col("value").isNotNull()).select(*ids, "date", F.col("value").alias(measure)).unionByName(agreed)
     conflicts = (
         versions.where(F.col("versions") > 1)
         .select(*ids, "date", "cell")
         .withColumn("reason", F.lit(DUPLICATE_KEY))
     )
     bad = (
-        offered.where(F.col("value").isNull())
+        offered_rows(feed, id_columns)
+        .where(F.col("value").isNull())
         .select(*ids, "date", "cell")
         .dropDuplicates()
         .withColumn("reason", F.lit(BAD_VALUE))

@@ -117,7 +117,7 @@ def winners(valid: DataFrame) -> DataFrame:
         "release_date", "received_at", "delivery_id", "value", *IDENTIFIERS
     )
     return valid.groupBy(*KEY).agg(F.max(ordered).alias("_w")).select(
-        *KEY, *[F.col(f"_w.{c}").alias(c) for c in ["value", "release_date", "delivery_id", *IDENTIFIERS]]
+        *KEY, *[F.col(f"_w.{c}").alias(c) for c in ["value", "release_date", "received_at", "delivery_id", *IDENTIFIERS]]
     )
 
 

@@ -18,7 +18,7 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 LOG_DIR = "_commits"
@@ -47,47 +47,42 @@ class TableStore:
     # -- commit log ---------------------------------------------------------
 
     def commits(self, refresh: bool = False) -> list:
-        """Every commit record, oldest first (metadata only, one small row per write).
+        """The commit records that still count, oldest first: each table's latest replace and the appends after it.
 
         The log is read once per store object and extended by its own writes;
-        ``refresh`` re-reads it to see other writers' commits.
+        ``refresh`` re-reads it to see other writers' commits. Superseded
+        records stay in the log and never reach the driver.
         """
         if self._log is None or refresh:
             try:
-                rows = self.spark.read.schema(LOG_DDL).json(f"{self.root}/{LOG_DIR}").collect()
-            except AnalysisException:
-                rows = []
-            self._log = sorted(rows, key=lambda r: r.committed_at)
+                log = self.spark.read.schema(LOG_DDL).json(f"{self.root}/{LOG_DIR}")
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                self._log = []
+                return self._log
+            replaced = F.max(F.when(F.col("mode") == "replace", F.col("committed_at"))).over(Window.partitionBy("table"))
+            live = log.withColumn("_from", F.coalesce(replaced, F.lit(0))).where("committed_at >= _from").drop("_from")
+            self._log = sorted(live.collect(), key=lambda r: r.committed_at)
         return self._log
 
     def _commit(self, table: str, mode: str, path: str, run_id: str | None, rows: int) -> None:
+        known = self.commits()  # before the write, which the log would otherwise hold already
         record = [(table, mode, path, run_id, rows, time.time_ns())]
         commit = self.spark.createDataFrame(record, LOG_DDL)
         commit.coalesce(1).write.mode("append").json(f"{self.root}/{LOG_DIR}")
-        self.commits().append(commit.first())
+        self._log = [c for c in known if c.table != table or mode != "replace"] + [commit.first()]
 
     def _visible(self, table: str) -> list:
-        visible: list = []
-        for c in self.commits():
-            if c.table != table:
-                continue
-            if c.mode == "replace":
-                visible = [c]
-            else:
-                visible.append(c)
-        return visible
+        return [c for c in self.commits() if c.table == table]
 
     def exists(self, table: str) -> bool:
         return bool(self._visible(table))
 
     def committed_by(self, table: str, run_id: str) -> bool:
-        """True when ``run_id`` has committed ``table`` and nothing replaced it since."""
+        """True when the table is exactly what ``run_id`` wrote: not replaced and not appended to since."""
         visible = self._visible(table)
-        return bool(visible) and visible[0].run_id == run_id
-
-    def has_commit(self, table: str, run_id: str) -> bool:
-        """True when ``run_id`` has ever committed a write to ``table``."""
-        return any(c.table == table and c.run_id == run_id for c in self.commits())
+        return len(visible) == 1 and visible[0].run_id == run_id
 
     def read(self, table: str) -> DataFrame:
         """The table's current contents."""
@@ -116,6 +111,7 @@ class TableStore:
         """Replace the table's contents with ``df``; returns the rows written."""
         return self._write(df, table, "replace", run_id, cluster_by)
 
-    def append(self, df: DataFrame, table: str, run_id: str | None = None) -> int:
+    def append(self, df: DataFrame, table: str, run_id: str | None = None,
+               cluster_by: list[str] | None = None) -> int:
         """Add ``df``'s rows to the table, creating it if absent; nothing is merged."""
-        return self._write(df, table, "append", run_id, None)
+        return self._write(df, table, "append", run_id, cluster_by)

@@ -8,8 +8,9 @@ import pytest
 
 from casaflow import jobs
 from casaflow.operators.quality import QualityCheckFailed
+from casaflow.plans import merge
 from casaflow.plans.layers import Layers
-from casaflow.plans.refresh import LAYER_TABLES, full_refresh
+from casaflow.plans.refresh import LAYER_TABLES, full_refresh, input_fingerprint
 from casaflow.sinks.store import TableStore
 from casaflow.streaming import deliveries
 
@@ -61,21 +62,64 @@ def test_append_twice_doubles_every_row(spark, sf0001):
     assert twice == sorted(once + once)
 
 
+def _raw_store(spark, layers):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    store.replace(layers.raw_home, "raw_home")
+    store.replace(layers.raw_rent, "raw_rent")
+    return store
+
+
 def test_stream_restart_applies_each_delivery_once(spark, sf001):
     layers = Layers(spark, sf001)
     landing = tempfile.mkdtemp(prefix="landing-")
     parts = layers.releases.randomSplit([0.4, 0.6], seed=7)
-    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
-    checkpoint = tempfile.mkdtemp(prefix="stream-")
-    for i, part in enumerate(parts):
-        # The second part lands after the first run stopped, then the stream restarts.
+    root = _raw_store(spark, layers).root
+    for part in reversed(parts):
+        # The second part lands after the first run stopped, then both streams restart with a new store object.
         part.write.mode("append").parquet(landing)
-        stream = deliveries.read_delivery_stream(spark, landing, layers.releases.schema, files_per_batch=2)
-        deliveries.run_delivery_stream(stream, TableStore(spark, store.root), "deliveries", checkpoint=checkpoint)
-    final = TableStore(spark, store.root)
-    logged = deliveries.logged_deliveries(final)
-    assert logged.count() == logged.select("delivery_id").distinct().count()
-    merged = deliveries.merged_values(final, layers.raw_home, layers.raw_rent)
-    assert sorted(merged.collect()) == sorted(jobs.merge_releases_into_raw(spark, sf001).collect())
-    counts = deliveries.release_counts(final)
-    assert sorted(counts.collect()) == sorted(jobs.release_counts(spark, sf001).collect())
+        store = TableStore(spark, root)
+        for name, apply in (("merge", merge.upsert_deliveries), ("count", deliveries.count_batch)):
+            stream = deliveries.read_delivery_stream(spark, landing, layers.releases.schema, files_per_batch=2)
+            deliveries.run_delivery_stream(stream, lambda b, f=apply: f(store, b), name, checkpoint=f"{landing}/../{name}-{landing[-8:]}")
+    final = TableStore(spark, root)
+    assert sorted(merge.merged_values(final).collect(), key=str) == sorted(jobs.merge_releases_into_raw(spark, sf001).collect(), key=str)
+    assert sorted(final.read("release_counts").collect()) == sorted(jobs.release_counts(spark, sf001).collect())
+
+
+def test_batches_in_any_order_and_twice_leave_the_same_raw_tables(spark, sf0001):
+    layers = Layers(spark, sf0001)
+    halves = layers.releases.randomSplit([0.5, 0.5], seed=3)
+    tables = []
+    for batches in ([layers.releases], halves, [halves[1], halves[0], halves[1]]):
+        store = _raw_store(spark, layers)
+        for batch in batches:
+            merge.upsert_deliveries(store, batch)
+        tables.append([sorted(store.read(t).collect(), key=str) for t in ("raw_home", "raw_rent", "quarantine_deliveries")])
+    assert tables[0][:2] == tables[1][:2] == tables[2][:2]
+    assert tables[0][2] == tables[1][2] == tables[2][2]
+
+
+def test_counting_two_streams_with_equal_batch_numbers_drops_nothing(spark, sf0001):
+    releases = Layers(spark, sf0001).releases.distinct()
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    for half in releases.randomSplit([0.5, 0.5], seed=1):
+        deliveries.count_batch(store, half)
+    assert store.read("delivery_log").count() == releases.count()
+
+
+def test_append_on_a_new_store_object_adds_rows_once(spark):
+    root = tempfile.mkdtemp(prefix="store-")
+    TableStore(spark, root).append(spark.range(3), "t", "run")
+    store = TableStore(spark, root)
+    assert store.committed_by("t", "run")
+    store.append(spark.range(5), "t")
+    assert store.read("t").count() == 8 and TableStore(spark, root).read("t").count() == 8
+    assert not store.committed_by("t", "run")  # more was added than the run wrote
+    store.replace(spark.range(2), "t")
+    assert len(TableStore(spark, root).commits()) == 1 and store.read("t").count() == 2
+
+
+def test_a_value_moved_to_another_month_is_another_input(spark):
+    one, other = (spark.createDataFrame([row], "a string, b string") for row in (("1", None), (None, "1")))
+    assert input_fingerprint(one) != input_fingerprint(other)
+    assert input_fingerprint(one) != input_fingerprint(one.toDF("a", "c"))
