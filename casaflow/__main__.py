@@ -17,7 +17,8 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="casaflow")
     sub = parser.add_subparsers(dest="command", required=True)
     ref = sub.add_parser("refresh", help="rebuild all layers and check them")
-    ref.add_argument("folder")
+    ref.add_argument("folder", help="folder of Parquet feeds, or the home-value CSV file if --rent-csv is given")
+    ref.add_argument("--rent-csv", help="the rent CSV file")
     ref.add_argument("--warehouse")
     ref.add_argument("--run-id", help="resume the refresh with this id")
     run = sub.add_parser("run", help="run one job and show its first rows")
@@ -30,7 +31,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.warehouse:
         spark.conf.set(WAREHOUSE_CONF, args.warehouse)
     if args.command == "refresh":
-        layers = Layers(spark, args.folder)
+        layers = Layers.from_csv(spark, args.folder, args.rent_csv) if args.rent_csv else Layers(spark, args.folder)
         try:
             report = full_refresh(spark, layers.home_feed, layers.rent_feed, TableStore.from_session(spark),
                                   run_id=args.run_id)

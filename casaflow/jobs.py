@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casaflow.functions.ratios import growth_rate
-from casaflow.operators import growth, models, quality, releases, reshape, series, summaries, tiers
+from casaflow.operators import growth, markets, models, quality, releases, reshape, series, summaries, tiers
 from casaflow.plans import incremental, merge, refresh
 from casaflow.plans.layers import MISSING_CELL_SQL, Layers, layer_sql
 from casaflow.schemas import (
@@ -39,6 +39,7 @@ from casaflow.streaming import deliveries
 
 #: Table that notes what each feed load read, loaded and kept out.
 LOAD_REPORTS = "load_reports"
+MARKET_SCORECARD = "market_scorecard"
 
 
 # -- reshaping and ingest -----------------------------------------------------
@@ -435,6 +436,48 @@ def release_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return releases.release_counts(releases.dedupe_deliveries(Layers(spark, data_dir).releases))
 
 
+# -- markets ---------------------------------------------------------------------------
+
+def market_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace market_scorecard: latest value, rent, growth, drawdown and valuation of every region."""
+    layers = Layers(spark, data_dir)
+    card = markets.scorecard(layers.mart_time_series, layers.mart_growth, growth.rent_growth_yoy(layers.stg_rent),
+                             growth.drawdown_from_peak(layers.stg_home), summaries.state_growth_ranking(layers.mart_growth))
+    store = TableStore.from_session(spark)
+    store.replace(card, MARKET_SCORECARD)
+    return store.read(MARKET_SCORECARD)
+
+
+def market_phases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's phases of growth, recovery, stagnation and decline."""
+    return markets.phases(Layers(spark, data_dir).stg_home)
+
+
+def state_home_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A home-value index per state and month that new or vanished regions do not distort."""
+    return markets.state_index(Layers(spark, data_dir).stg_home)
+
+
+def _staged_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = Layers(spark, data_dir)
+    return releases.raw_long(layers.stg_home, layers.stg_rent)
+
+
+def seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Home values and rents without their seasonal pattern."""
+    return markets.seasonal_adjustment(_staged_series(spark, data_dir))
+
+
+def forecast_seasonal_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Home values and rents of the next twelve months from trend and season."""
+    return markets.seasonal_forecast(_staged_series(spark, data_dir))
+
+
+def cluster_region_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regions grouped by the course of their home values over five years."""
+    return markets.cluster_trajectories(Layers(spark, data_dir).stg_home)
+
+
 # -- refreshes, appends and streams ---------------------------------------------------
 
 def ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -462,6 +505,14 @@ def resume_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
                                 run_id=run_id, fail_on_check=False)
 
 
+def refresh_from_csv(spark: SparkSession, home_csv: str, rent_csv: str) -> DataFrame:
+    """Rebuild all layers from the two published CSV files, check them and return mart_time_series."""
+    layers = Layers.from_csv(spark, home_csv, rent_csv)
+    store = TableStore.from_session(spark)
+    refresh.full_refresh(spark, layers.home_feed, layers.rent_feed, store, fail_on_check=False)
+    return store.read(MART_TIME_SERIES)
+
+
 def append_home_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """raw_home after two appending loads of the home feed into an emptied table."""
     layers = Layers(spark, data_dir)

@@ -16,7 +16,7 @@ from casaflow.operators.ingest import IngestResult, ingest_feed
 from casaflow.operators.marts import build_mart_growth, build_mart_time_series
 from casaflow.operators.staging import build_staging
 from casaflow.schemas import HOME_FEED, HOME_VALUE, RELEASES, RENT_FEED, RENT_VALUE, TIER_FEED, TIER_VALUE
-from casaflow.sources.feeds import read_table
+from casaflow.sources.feeds import read_published_csv, read_table
 
 TIER_IDS = ["region_id", "size_rank", "region_name", "region_type", "state_name", "tier"]
 
@@ -31,6 +31,14 @@ class Layers:
     def source(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    @classmethod
+    def from_csv(cls, spark: SparkSession, home_csv: str, rent_csv: str) -> Layers:
+        """The layers over two published CSV files."""
+        layers = cls(spark, "")
+        layers.home_feed = read_published_csv(spark, home_csv)
+        layers.rent_feed = read_published_csv(spark, rent_csv)
+        return layers
+
     @cached_property
     def home_feed(self) -> DataFrame:
         return self.source(HOME_FEED)

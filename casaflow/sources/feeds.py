@@ -9,6 +9,10 @@ numeric months, and values are parsed by the cell rules after unpivoting.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from casaflow.functions.cells import MISSING_TOKENS
+from casaflow.operators.reshape import IDENTIFIER, classify_columns
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,10 +33,21 @@ def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("inferSchema", False)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
+        .option("multiLine", True)  # names may hold line breaks
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
 
+def read_published_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A published CSV feed whose missing identifiers are null: empty cells and the missing-value tokens."""
+    feed = read_wide_csv(spark, path)
+    ids = {c.name for c in classify_columns(feed.columns) if c.role == IDENTIFIER}
+    missing = [F.when(~F.col(f"`{c}`").isin("", *MISSING_TOKENS), F.col(f"`{c}`")).alias(c) if c in ids else F.col(f"`{c}`") for c in feed.columns]
+    return feed.select(*missing)
+
+
 def read_feed_pair(spark: SparkSession, home_path: str, rent_path: str) -> tuple[DataFrame, DataFrame]:
     """Both wide CSV feeds, home values first."""
     return read_wide_csv(spark, home_path), read_wide_csv(spark, rent_path)
