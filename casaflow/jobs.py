@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casaflow.functions.ratios import growth_rate
+from casaflow.layer_sql import MISSING_CELL_SQL, layer_sql
 from casaflow.operators import growth, markets, models, quality, releases, reshape, series, summaries, tiers
-from casaflow.plans import incremental, merge, refresh
-from casaflow.plans.layers import MISSING_CELL_SQL, Layers, layer_sql
+from casaflow.plans import backfill, incremental, merge, refresh
+from casaflow.plans.layers import Layers
 from casaflow.schemas import (
     HOME_FEED,
     HOME_VALUE,
@@ -223,8 +224,7 @@ def seasonality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def volatility_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standard deviation of monthly changes over the last five years of data."""
     stg = Layers(spark, data_dir).stg_home
-    latest = stg.agg(F.max("date")).first()[0]
-    return models.volatility(growth.monthly_changes(stg), latest)
+    return models.volatility(growth.monthly_changes(stg), stg.agg(F.max("date")).scalar())
 
 
 def _mom_with_state(stg: DataFrame) -> DataFrame:
@@ -419,6 +419,12 @@ def merge_releases_into_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.merged_values(store)
 
 
+def backfill_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw tables, apply release after release with a refresh of all layers, and report on each."""
+    layers = Layers(spark, data_dir)
+    return backfill.replay_releases(_raw_tables(spark, layers), layers.releases)
+
+
 def values_as_of_release(spark: SparkSession, data_dir: str, release: dt.date = dt.date(2025, 6, 12)) -> DataFrame:
     """Raw values as they stood once a given release (default June 2025) was applied."""
     return _merged(Layers(spark, data_dir), release)
@@ -536,16 +542,23 @@ def write_clustered_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the marts, merge every delivery, then refresh only the touched regions in place."""
+    """Bring both marts up to date with all deliveries, rebuilding only the regions that these touch.
+
+    Stored marts of the same feeds are taken as they are, whether earlier
+    deliveries were merged into them or not; others are built first.
+    """
     layers = Layers(spark, data_dir)
     store = TableStore.from_session(spark)
-    store.replace(layers.mart_time_series, MART_TIME_SERIES, cluster_by=["state", "date"])
-    store.replace(layers.mart_growth, MART_GROWTH, cluster_by=["state", "date"])
+    fresh = refresh.input_fingerprint(layers.home_feed, layers.rent_feed)
+    merged = f"{fresh}-with-deliveries"
+    for table in (MART_TIME_SERIES, MART_GROWTH):
+        if not store.committed_by(table, fresh) and not store.committed_by(table, merged):
+            store.replace(getattr(layers, table), table, fresh, refresh.CLUSTER_KEYS[table])
     won = releases.winners(releases.valid_deliveries(layers.releases))
-    ts, gr = incremental.refresh_marts(store.read(MART_TIME_SERIES), store.read(MART_GROWTH),
-                                       layers.raw_home, layers.raw_rent, won)
-    store.replace(ts, MART_TIME_SERIES, cluster_by=["state", "date"])
-    store.replace(gr, MART_GROWTH, cluster_by=["state", "date"])
+    refreshed = incremental.refresh_marts(store.read(MART_TIME_SERIES), store.read(MART_GROWTH),
+                                          layers.raw_home, layers.raw_rent, won)
+    for table, mart in zip((MART_TIME_SERIES, MART_GROWTH), refreshed):
+        store.replace(mart, table, merged, refresh.CLUSTER_KEYS[table])
     return store.read(MART_TIME_SERIES)
 
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from casaflow.functions.dates import month_end_of_index, month_index, months_between_ends
 from casaflow.functions.ratios import growth_rate, positive_ratio, relative_change
+from casaflow.layer_sql import layer_sql
 from casaflow.operators.marts import add_row_lag
-from casaflow.plans.layers import layer_sql
 
 
 
@@ -152,32 +152,24 @@ def event_window_change(stg_home: DataFrame, events=EVENT_DATES) -> DataFrame:
         nxt = dt.date(y + (m + 1) // 12, (m + 1) % 12 + 1, 1)
         return nxt - dt.timedelta(days=1)
 
-    frames = []
-    for e in events:
-        before, after = shift(e, -12), shift(e, 12)
-        wanted = stg_home.where(F.col("date").isin(before, e, after))
-        per_region = wanted.groupBy("region_id").agg(
-            F.max(F.when(F.col("date") == F.lit(before), F.col("home_value"))).alias("value_before"),
-            F.max(F.when(F.col("date") == F.lit(e), F.col("home_value"))).alias("value_at_event"),
-            F.max(F.when(F.col("date") == F.lit(after), F.col("home_value"))).alias("value_after"),
-        )
-        frames.append(
-            per_region.where(
-                F.col("value_before").isNotNull() & F.col("value_at_event").isNotNull() & F.col("value_after").isNotNull()
-            ).select(
-                F.lit(e).alias("event_date"),
-                "region_id",
-                "value_before",
-                "value_at_event",
-                "value_after",
-                relative_change("value_at_event", "value_before").alias("before_change"),
-                relative_change("value_after", "value_at_event").alias("after_change"),
-            )
-        )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    places = F.array(*[
+        F.struct(F.lit(event).alias("event_date"), F.lit(shift(event, months)).alias("_at"), F.lit(name).alias("_name"))
+        for event in events
+        for months, name in ((-12, "value_before"), (0, "value_at_event"), (12, "value_after"))
+    ])
+    wanted = stg_home.where(F.col("date").isin([shift(event, months) for event in events for months in (-12, 0, 12)]))
+    placed = wanted.select("region_id", "date", "home_value", F.inline(places)).where(F.col("date") == F.col("_at"))
+    names = ("value_before", "value_at_event", "value_after")
+    per_region = placed.groupBy("event_date", "region_id").agg(
+        *[F.max(F.when(F.col("_name") == name, F.col("home_value"))).alias(name) for name in names]
+    )
+    return per_region.dropna(subset=list(names)).select(
+        "event_date",
+        "region_id",
+        *names,
+        relative_change("value_at_event", "value_before").alias("before_change"),
+        relative_change("value_after", "value_at_event").alias("after_change"),
+    )
 
 
 def sustained_growth_runs(stg_home: DataFrame) -> DataFrame:

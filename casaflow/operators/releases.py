@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casaflow.functions import cells
-from casaflow.plans.layers import CELL_VALUE_SQL, MISSING_CELL_SQL, layer_sql
+from casaflow.layer_sql import CELL_VALUE_SQL, MISSING_CELL_SQL, layer_sql
 
 KEY = ["metric", "region_id", "date"]
 IDENTIFIERS = ["size_rank", "region_name", "region_type", "state_name"]

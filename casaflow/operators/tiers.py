@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casaflow.functions.ratios import positive_ratio
+from casaflow.layer_sql import layer_sql
 from casaflow.operators.marts import add_row_lag
-from casaflow.plans.layers import layer_sql
 
 TOP, BOTTOM = "top", "bottom"
 
