@@ -420,7 +420,7 @@ def merge_releases_into_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_releases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the raw tables, apply release after release with a refresh of all layers, and report on each."""
+    """Load the raw tables, replay release after release with a check of all layers, and report on each."""
     layers = Layers(spark, data_dir)
     return backfill.replay_releases(_raw_tables(spark, layers), layers.releases)
 
