@@ -45,7 +45,17 @@ def test_alike_courses_form_groups(spark):
     up, down = ([100 * f**m for m in range(61)] for f in (1.01, 0.99))
     series = {r: [v * (r + 1) for v in (up if r % 3 else down)] for r in range(12)} | {99: up[:30]}
     rows = markets.cluster_trajectories(_staged(spark, series), groups=2).collect()
-    assert {r.region_id: r.group for r in rows} == {r: 0 if r % 3 else 1 for r in range(12)}
+    assert {r.region_id: r.group for r in rows} == {r: 0 if r % 3 else 1 for r in range(12)} | {99: None}
+
+
+def test_courses_with_missing_months(spark):
+    up, down = ([100 * f**m for m in range(61)] for f in (1.01, 0.99))
+    series = {r: list(up if r % 3 else down) for r in range(12)}
+    series[1][60] = series[2][0] = series[3][30] = series[3][31] = None  # the newest, the oldest and inner months
+    rows = {r.region_id: r for r in markets.cluster_trajectories(_staged(spark, series), groups=2).collect()}
+    assert {i: r.group for i, r in rows.items()} == {i: 0 if i % 3 else 1 for i in range(12)}
+    assert all(len(r.course) == 61 for r in rows.values()) and rows[1].course[60] == rows[1].course[59]
+    assert all(abs(a - b) < 1e-3 for a, b in zip(rows[3].course, rows[0].course))
 
 
 def test_phases(spark):
