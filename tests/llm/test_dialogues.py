@@ -22,10 +22,22 @@ def test_every_participant_becomes_the_assistant(spark):
 
 
 def test_odd_turns(spark):
-    # made-up: nulls in every column, a second part, a dialogue with only a system turn
+    # made-up: nulls in every column, turns with one number, a dialogue with only a system turn
     said = [(None, None, None, None), (2, 0, "system", "x"), (3, 0, "user", "a"), (3, 5, "user", "b"), (3, 5, "user", "a")]
     df = spark.createDataFrame([(*s, None, None) for s in said], SCHEMA)
     rows = sorted(perspectives(df, 5).collect(), key=lambda r: (r.conv_id or 0, r.part))
-    assert [(r.conv_id, r.part, r.speaker, r.n_turns) for r in rows] == [(None, 0, "unknown", 1), (3, 0, "user", 1), (3, 1, "user", 2)]
-    assert rows[2].text == "<|assistant|>\na<|end|>\n<|assistant|>\nb<|end|>\n"
+    assert [(r.conv_id, r.part, r.speaker, r.n_turns) for r in rows] == [(None, 0, "unknown", 1), (3, 0, "user", 3)]
+    assert rows[1].text == "<|assistant|>\na<|end|>\n" * 2 + "<|assistant|>\nb<|end|>\n"
     assert perspectives(df.limit(0)).count() == 0
+
+
+def test_long_dialogues_are_whole_for_every_participant(spark):
+    # made-up: "al" speaks only at the start; the dialogue without an id has no turn numbers
+    said = [(1, 0, "system", "Be kind"), (1, 1, "al", "Hello")] + [(1, n, "bo", f"b{n}") for n in range(2, 10)]
+    said += [(None, None, "cy", f"c{n}") for n in range(10)]
+    df = spark.createDataFrame([(*s, None, None) for s in said], SCHEMA).repartition(3)
+    rows = {(r.conv_id, r.part, r.speaker): r for r in perspectives(df, 4).collect()}
+    assert set(rows) == {(1, p, s) for p in range(3) for s in ("al", "bo")} | {(None, p, "cy") for p in range(3)}
+    assert [rows[None, p, "cy"].n_turns for p in range(3)] == [rows[1, p, "al"].n_turns for p in range(3)] == [4, 4, 2]
+    assert rows[1, 2, "al"].text == "<|system|>\nBe kind<|end|>\n<|user name=bo|>\nb8<|end|>\n<|user name=bo|>\nb9<|end|>\n"
+    assert rows[1, 0, "al"].text.count("Be kind") == 1
