@@ -156,12 +156,12 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
                 )
 
     signed = stored(texts.mapInArrow(sign, "doc_id long, n_shingles long, set_key binary, signature binary"), "signatures")
-    # equal sets, however many, become one row on the map side
-    first = F.min(F.struct("doc_id", "signature"))
+    # equal sets, however many, become one row on the map side; a row without an id stands only for others without
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "signature"))
     distinct = signed.where("n_shingles > 0").groupBy("set_key").agg(first.alias("first"), F.count("*").alias("copies"))
     distinct = stored(distinct.select("set_key", "copies", "first.doc_id", "first.signature"), "distinct-sets")
 
-    families = connected_components(_family_links(distinct, percent / 100 - MARGIN))
+    families = connected_components(_family_links(distinct.where("doc_id is not null"), percent / 100 - MARGIN))
     members = families.select(F.col("node").alias("doc_id"), F.col("component").alias("family")).unionByName(
         families.select(F.col("component").alias("doc_id"), F.col("component").alias("family")).distinct()
     )
@@ -174,7 +174,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
         .join(component, "set_key", "left")
         .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("component_id"))
         .withColumn("component_id", F.coalesce("component_id", "doc_id"))
-        .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )
 
 

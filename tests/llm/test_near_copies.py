@@ -58,6 +58,13 @@ def test_groups_equal_brute_force(spark, monkeypatch, words, block):
     assert got == _groups(rows, words, 80)
 
 
+def test_a_copy_without_an_id_does_not_stand_for_the_others(spark):
+    text = " ".join(f"w{n}" for n in range(100))
+    docs = as_documents(spark, [(None, text, None), (5, text, None), (3, text, None), (2, text + " more", None), (9, "other words", None)])
+    got = {r.doc_id: (r.component_id, r.kept) for r in near_copies.near_copies(docs).collect()}
+    assert got == {None: (2, False), 5: (2, False), 3: (2, False), 2: (2, True), 9: (9, True)}
+
+
 def test_no_documents(no_docs):
     assert near_copies.near_copies(no_docs).count() == 0
 
