@@ -49,7 +49,7 @@ def source_targets(sources: DataFrame, weights: Sequence[float], most: int) -> D
     )
 
 
-def mixing_plan(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3, seed: int = 0) -> DataFrame:
+def mixing_plan(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3, seed: int = 0, row: str | None = None) -> DataFrame:
     """How many words the mix takes of each document, repeats counted.
 
     Returns doc_id, size (words of the text, null has none), source_size,
@@ -57,10 +57,13 @@ def mixing_plan(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int
     to its budget; the document in which the budget ends is taken in part. The
     same ids, texts and seed give the same mix. Needs doc_id, text and source
     and ignores other columns; null is a source of its own, and rows with equal
-    doc_id are taken in order of their size.
+    doc_id are taken in order of their size. The column ``row``, if given, is
+    returned too, to tell such rows apart.
     """
+    own = [row] if row else []
     sized = stored(
         docs.select(
+            *own,
             F.col("doc_id").cast("long"),
             F.col("source").cast("string"),
             F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"),
@@ -84,22 +87,23 @@ def mixing_plan(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int
     ).select(F.col("source").alias("of"), "source_size", "target", "epochs", F.col("cut.range").alias("last"), (F.col("rest") - F.col("cut.before")).alias("left"))
 
     planned = sized.join(cuts, F.expr("source <=> of"))
-    in_order = Window.partitionBy("source").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("source").orderBy("key", "doc_id", "size", *own).rowsBetween(Window.unboundedPreceding, -1)
     last = planned.where("range = last").withColumn("ahead", F.coalesce(F.sum("size").over(in_order), F.lit(0)))
     parts = last.withColumn("part", F.greatest(F.lit(0), F.least("size", F.col("left") - F.col("ahead")))).drop("ahead")
     others = planned.where("range <> last").withColumn("part", F.when(F.expr("range < last"), F.col("size")).otherwise(0))
     return others.unionByName(parts).select(
-        "doc_id", "size", "source_size", "target", (F.col("epochs") * F.col("size") + F.col("part")).cast("long").alias("taken")
+        *own, "doc_id", "size", "source_size", "target", (F.col("epochs") * F.col("size") + F.col("part")).cast("long").alias("taken")
     )
 
 
-def mixed_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
+def mixed_documents(docs: DataFrame, plan: DataFrame, row: str = "doc_id") -> DataFrame:
     """The documents as :func:`mixing_plan` takes them: repeated as often as planned, the last copy cut after its words.
 
-    Keeps the columns of ``docs``. Documents without words are left out.
+    ``row`` names the column of both tables that tells all rows apart. Keeps
+    the columns of ``docs``. Documents without words are left out.
     """
-    taken = plan.where("taken > 0").select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
-    copies = docs.join(taken, F.col("doc_id") == F.col("_id")).withColumn(
+    taken = plan.where("taken > 0").select(F.col(row).alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
+    copies = docs.join(taken, F.col(row).eqNullSafe(F.col("_id"))).withColumn(
         "_words", F.explode(F.expr("transform(sequence(0L, (_taken - 1) div _size), c -> least(_size, _taken - c * _size))"))
     )
     # cut where white space follows a word, so that the text before stays as it is

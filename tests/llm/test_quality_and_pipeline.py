@@ -9,6 +9,7 @@ import pytest
 
 import corpus_pipeline
 from casaflow.llm import quality
+from casaflow.llm.tables import stored
 from tests.llm.conftest import as_documents
 
 
@@ -64,3 +65,13 @@ def test_pipeline(spark, scratch, rows):
     assert kept <= good | {i + 1000 for i in good} and not {i for i in kept if i >= 1000}
     assert len(kept) > 0.5 * len(good) or not rows
     assert all(row.n_tokens == 4096 for row in packed[:-1])
+
+
+def test_rows_with_equal_or_no_ids_are_kept_each_on_its_own(spark, scratch):
+    texts = [(1, "a b c"), (7, "a b c"), (7, "only here"), (None, "no id one"), (None, "no id two"), (5, "twice"), (5, "twice")]
+    spark.createDataFrame([], "doc_id long, quality long").write.parquet(f"{scratch}/same-ids/labels.parquet")
+    docs = as_documents(spark, [(i, t, "s") for i, t in texts])
+    for stage in (corpus_pipeline.keep_good, corpus_pipeline.drop_exact_copies, corpus_pipeline.mix_sources):
+        docs = stored(stage(spark, docs, f"{scratch}/same-ids"), "same-ids")
+    kept = sorted((r.text, r.doc_id) for r in docs.collect())
+    assert kept == [("a b c", 1), ("no id one", None), ("no id two", None), ("only here", 7), ("twice", 5)]
