@@ -44,7 +44,12 @@ TAG_VOTES = {
     "menu": -12.0, "button": -12.0, "textarea": -12.0, "dialog": -12.0, "address": -2.0, "p": 1.0, "blockquote": 1.0,
     "h1": 1.0, "h2": 1.0, "pre": 1.0,
 }
-#: What words in class, id, role or aria-label say.
+#: Roles that say the same as a tag.
+ROLE_TAGS = {
+    "article": "article", "main": "main", "navigation": "nav", "contentinfo": "footer", "complementary": "aside", "banner": "header",
+    "form": "form", "search": "form", "menu": "menu", "dialog": "dialog", "alertdialog": "dialog",
+}
+#: What words in class, id, role or aria-label hint at.
 WORD_VOTES = {
     **dict.fromkeys("article content story post entry body text main".split(), 2.0),
     **dict.fromkeys(
@@ -52,9 +57,15 @@ WORD_VOTES = {
         "notice alert popup modal newsletter subscribe signup login comment comments disqus reply replies respond "
         "sidebar widget related recommended trending share sharing social breadcrumb breadcrumbs navigation nav navbar "
         "menu footer header masthead toolbar pagination pager copyright complementary contentinfo search tags".split(),
-        -12.0,
+        -6.0,
     ),
 }
+#: Words for sections of readers' comments, where each comment may be an article of its own.
+COMMENT_WORDS = frozenset("comment comments disqus reply replies respond".split())
+#: What remains of a hint with each block element between it and the text, and the most that all hints together cost.
+FADING, MOST_HINTS = 0.7, 6.0
+#: Unlinked characters from which an element may be what the page is about, whatever its name.
+LONG_TEXT = 250
 #: Cost of different labels for neighbours with the same parent element, halved for each step further apart.
 SMOOTHNESS = 1.5
 
@@ -67,6 +78,7 @@ class Block:
     path: tuple[int, ...]
     vote: float
     linked: int
+    hints: tuple[tuple[int, float], ...] = ()
 
 
 class BlockParser(HTMLParser):
@@ -76,6 +88,9 @@ class BlockParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.open: list[tuple[str, int, float]] = []
+        self.hints: dict[int, float] = {}
+        self.unlinked: dict[int, int] = {}
+        self.told = False
         self.count = self.silent = self.links = self.linked = 0
         self.parts: list[str] = []
 
@@ -86,7 +101,17 @@ class BlockParser(HTMLParser):
             votes = [vote for _, _, vote in self.open]
             vote = min([0.0, *votes]) if min([0.0, *votes]) <= -5 else sum(votes)
             path = tuple(number for name, number, _ in self.open if name not in INLINE)
-            self.blocks.append(Block(text, path, vote, self.linked))
+            hints, share = [], 1.0
+            for name, number, _ in reversed(self.open):
+                if number in self.hints:
+                    hints.append((number, self.hints[number] * share))
+                share *= 1.0 if name in INLINE else FADING
+            self.blocks.append(Block(text, path, vote, self.linked, tuple(hints)))
+            if vote > -5:
+                unlinked = max(0, len(text) - self.linked)
+                self.told |= vote > 0 and unlinked > 0
+                for number in (0, *(number for number, _ in hints)):
+                    self.unlinked[number] = self.unlinked.get(number, 0) + unlinked
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -102,10 +127,15 @@ class BlockParser(HTMLParser):
         words = "".join(c if c.isalnum() else " " for c in hints.lower()).split()
         votes = [WORD_VOTES[word] for word in words if word in WORD_VOTES]
         hidden = any(name == "hidden" or (name, value) == ("aria-hidden", "true") for name, value in attrs)
-        vote = TAG_VOTES.get(tag, 0.0) + (min(votes) if votes else 0.0) - 12.0 * hidden
+        role = next((value for name, value in attrs if name == "role"), None)
+        vote = TAG_VOTES.get(tag, TAG_VOTES.get(ROLE_TAGS.get(role, ""), 0.0)) - 12.0 * hidden
+        if self.told and COMMENT_WORDS.intersection(words):
+            vote -= 12.0  # comments follow what they are about; an element around both only has the word in its name
+        self.count += 1
         if tag in ("html", "body"):
             vote = 0.0  # names there describe the whole page
-        self.count += 1
+        elif votes:
+            self.hints[self.count] = min(votes)
         self.open.append((tag, self.count, vote))
         self.silent += tag in SILENT
         self.links += tag == "a"
@@ -135,6 +165,17 @@ class BlockParser(HTMLParser):
     def close(self) -> None:
         super().close()
         self._end_block()
+        for block in self.blocks:
+            if block.vote > -5:
+                hints = sum(hint * self._weight(number, hint) for number, hint in block.hints)
+                block.vote += max(-MOST_HINTS, hints)
+
+    def _weight(self, number: int, hint: float) -> float:
+        """A bad name counts in full up to a quarter of the page's unlinked text, and not at all from half of it."""
+        held = self.unlinked[number]
+        if hint > 0 or held < LONG_TEXT:
+            return 1.0
+        return min(1.0, max(0.0, 2 - 4 * held / self.unlinked[0]))
 
 
 def costs(block: Block) -> tuple[float, float]:

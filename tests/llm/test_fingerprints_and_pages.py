@@ -85,6 +85,18 @@ def test_main_text():
         assert main_text(nothing) == ""
 
 
+def test_names_of_wrappers_do_not_hide_the_article():
+    story = "Some words that make up a paragraph of the story, which goes on for a while. " * 3
+    body, text = f"<h1>Title of it</h1><p>{story}</p><p>{story}</p>", " ".join(f"Title of it {story}{story}".split())
+    rest = "<div class='sidebar'><div><p>Other stories</p></div></div><div id='comments'><article><p>I liked it very much.</p></article></div>"
+    for name in ("content-sidebar-wrap", "site has-sidebar", "elementor-widget elementor-widget-theme-post-content", "site comments-open"):
+        for inner in (f"<main><article>{body}</article></main>", f"<div class='elementor-widget-container'>{body}</div>"):
+            assert main_text(f"<body><div class='{name}'>{inner}</div>{rest}</body>") == text
+            assert main_text(f"<body><div class='{name}'>{inner}{rest}</div></body>") == text
+    short = "<div class='site has-sidebar'><main><article><p>Few words.</p></article></main></div>"
+    assert main_text(short) == "Few words."
+
+
 def test_extract_pages(spark):
     schema = "page_id long, url string, html string, text string, n_chars string"
     rows = [(1, "u", PLAIN, "x", "y"), (1, "u", PLAIN, "x", "y"), (None, None, None, None, None), (3, "v", "<p>" + "word " * 50_000, None, None)]
