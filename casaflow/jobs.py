@@ -58,32 +58,33 @@ def classify_feed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _publish_ingest(spark: SparkSession, feed: DataFrame, result, table: str) -> DataFrame:
-    """Store the table and its quarantine, and note in ``load_reports`` the rows read, loaded and kept out."""
-    store = TableStore.from_session(spark)
-    loaded = store.replace(result.table, table)
-    kept_out = store.replace(result.quarantine, f"{QUARANTINE}_{table}")
-    report = [(table, feed.count(), loaded, kept_out)]
-    store.append(spark.createDataFrame(report, "table STRING, rows_read BIGINT, rows_loaded BIGINT, rows_quarantined BIGINT"), LOAD_REPORTS)
-    return store.read(table)
+def _publish_ingest(spark: SparkSession, data_dir: str, feed: str, table: str) -> DataFrame:
+    """Load the feed into ``table`` and its quarantine, and note in ``load_reports`` the rows read, loaded and kept out."""
+    layers, store = Layers(spark, data_dir), TableStore.from_session(spark)
+
+    def load() -> DataFrame:
+        for source, target in zip(layers.load(feed, store, anew=True), (table, f"{QUARANTINE}_{table}")):
+            store.share(source, target)
+        report = [(table, layers.source(feed).count(), store.rows(table), store.rows(f"{QUARANTINE}_{table}"))]
+        store.append(spark.createDataFrame(report, "table STRING, rows_read BIGINT, rows_loaded BIGINT, rows_quarantined BIGINT"), LOAD_REPORTS)
+        return store.read(table)
+
+    return store.together(load)
 
 
 def ingest_home_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace raw_home with the typed long home values; bad cells and conflicts go to quarantine."""
-    layers = Layers(spark, data_dir)
-    return _publish_ingest(spark, layers.home_feed, layers.home_ingest, RAW_HOME)
+    return _publish_ingest(spark, data_dir, HOME_FEED, RAW_HOME)
 
 
 def ingest_rent_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace raw_rent with the typed long rents; bad cells and conflicts go to quarantine."""
-    layers = Layers(spark, data_dir)
-    return _publish_ingest(spark, layers.rent_feed, layers.rent_ingest, RAW_RENT)
+    return _publish_ingest(spark, data_dir, RENT_FEED, RAW_RENT)
 
 
 def ingest_tier_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace raw_tier with the typed long tier values, identifiers named explicitly."""
-    layers = Layers(spark, data_dir)
-    return _publish_ingest(spark, layers.tier_feed, layers.tier_ingest, RAW_TIER)
+    return _publish_ingest(spark, data_dir, TIER_FEED, RAW_TIER)
 
 
 def build_stg_home(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -404,25 +405,34 @@ def _merged(layers: Layers, as_of=None) -> DataFrame:
     return releases.merge_values(raw, won)
 
 
-def _raw_tables(spark: SparkSession, layers: Layers) -> TableStore:
-    store = TableStore.from_session(spark)
-    store.replace(layers.raw_home, RAW_HOME)
-    store.replace(layers.raw_rent, RAW_RENT)
-    return store
+def _load_raw_tables(store: TableStore, layers: Layers) -> None:
+    """Replace raw_home and raw_rent with what the feeds hold."""
+    for feed, table in ((HOME_FEED, RAW_HOME), (RENT_FEED, RAW_RENT)):
+        for source, target in zip(layers.load(feed, store), (table, f"{QUARANTINE}_{table}")):
+            store.share(source, target)
 
 
 def merge_releases_into_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load raw_home and raw_rent, upsert every delivery into them and return the merged values."""
-    layers = Layers(spark, data_dir)
-    store = _raw_tables(spark, layers)
-    merge.upsert_deliveries(store, layers.releases, anew=True)
-    return merge.merged_values(store)
+    layers, store = Layers(spark, data_dir), TableStore.from_session(spark)
+
+    def load_and_merge() -> DataFrame:
+        _load_raw_tables(store, layers)
+        merge.upsert_deliveries(store, layers.releases, anew=True)
+        return merge.merged_values(store)
+
+    return store.together(load_and_merge)
 
 
 def backfill_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw tables, replay release after release with a check of all layers, and report on each."""
-    layers = Layers(spark, data_dir)
-    return backfill.replay_releases(_raw_tables(spark, layers), layers.releases)
+    layers, store = Layers(spark, data_dir), TableStore.from_session(spark)
+
+    def load_and_replay() -> DataFrame:
+        _load_raw_tables(store, layers)
+        return backfill.replay_releases(store, layers.releases)
+
+    return store.together(load_and_replay)
 
 
 def values_as_of_release(spark: SparkSession, data_dir: str, release: dt.date = dt.date(2025, 6, 12)) -> DataFrame:
@@ -573,10 +583,15 @@ def stream_merge_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     layers = Layers(spark, data_dir)
     name = f"merge_{refresh.input_fingerprint(layers.home_feed, layers.rent_feed, layers.releases)}"
-    store = _raw_tables(spark, layers)
+    store = TableStore.from_session(spark)
     applied = f"{merge.APPLIED}_{name}"
-    if store.exists(applied):
-        merge.update_raw_tables(store, applied)
+
+    def start() -> None:
+        _load_raw_tables(store, layers)
+        if store.exists(applied):
+            merge.update_raw_tables(store, applied)
+
+    store.together(start)
     deliveries.run_delivery_stream(_delivery_stream(spark, data_dir, layers),
                                    lambda batch: merge.upsert_deliveries(store, batch, applied), name)
     return merge.merged_values(store, applied)

@@ -29,6 +29,9 @@ from casaflow.operators.reshape import standardize_columns, unpivot_cells
 
 BAD_VALUE = "bad_value"
 DUPLICATE_KEY = "duplicate_key"
+KEY = ("region_id", "date")
+#: Columns of an offered row besides its identifiers and date.
+FATE, SINGLE, REPEATED, BAD = "_fate", "single", "repeated", "bad"
 
 
 @dataclass
@@ -39,53 +42,51 @@ class IngestResult:
     quarantine: DataFrame
 
 
-def offered_rows(feed: DataFrame, id_columns: list[str] | None = None) -> DataFrame:
-    """Long rows with a non-missing cell: identifiers, ``date``, raw ``cell`` and parsed ``value``."""
-    long = unpivot_cells(standardize_columns(feed), id_columns)
-    return long.where(~cells.is_missing("cell")).withColumn("value", cells.parse_value("cell"))
+def offered_rows(feed: DataFrame, measure: str, id_columns: list[str] | None = None, key: tuple[str, ...] = KEY) -> DataFrame:
+    """Long rows with a non-missing cell: identifiers, ``date``, ``<measure>``, ``cell`` and ``_fate``.
 
-
-def ingest_feed(
-    feed: DataFrame,
-    measure: str,
-    feed_name: str,
-    id_columns: list[str] | None = None,
-    key: tuple[str, ...] = ("region_id", "date"),
-) -> IngestResult:
-    """Typed long table ``ids..., date, <measure>`` and its quarantine.
-
-    The quarantine has the identifiers, ``date``, the raw ``cell``, ``reason``
-    and ``feed``, one row per distinct version.
+    The fate is ``bad`` for a bad cell, ``repeated`` if the feed has several
+    rows for the region, and else ``single``: the row loads as it is, and needs
+    its cell text no more.
     """
     feed = standardize_columns(feed)
     subject = [c for c in key if c != "date"]
-    repeated = feed.groupBy(*subject).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    repeated = repeated.select(*[F.col(c).alias(f"_{c}") for c in subject])
+    several = feed.groupBy(*subject).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    several = several.select(*[F.col(c).alias(f"_{c}") for c in subject], F.lit(True).alias("_several"))
     same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in subject])
-    once = offered_rows(feed.join(repeated, same, "left_anti"), id_columns)
-    several = offered_rows(feed.join(repeated, same, "left_semi"), id_columns)
-    ids = [c for c in once.columns if c not in ("date", "cell", "value")]
-    version_cols = [c for c in ids if c not in key] + ["cell"]
-
-    versions = (
-        several.where(F.col("value").isNotNull())
-        .groupBy(*key, *version_cols)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .withColumn("versions", F.count(F.lit(1)).over(Window.partitionBy(*key)))
-    )
-    agreed = versions.where(F.col("versions") == 1).select(*ids, "date", cells.parse_value("cell").alias(measure))
-    table = once.where(F.col("value").isNotNull()).select(*ids, "date", F.col("value").alias(measure)).unionByName(agreed)
-    conflicts = (
-        versions.where(F.col("versions") > 1)
-        .select(*ids, "date", "cell")
-        .withColumn("reason", F.lit(DUPLICATE_KEY))
+    marked = feed.join(several, same, "left").drop(*[f"_{c}" for c in subject])
+    long = unpivot_cells(marked, None if id_columns is None else [*id_columns, "_several"])
+    ids = [c for c in long.columns if c not in ("date", "cell", "_several")]
+    long = long.where(~cells.is_missing("cell")).withColumn(measure, cells.parse_value("cell"))
+    fate = F.when(F.col(measure).isNull(), BAD).when(F.col("_several").isNotNull(), REPEATED).otherwise(SINGLE)
+    return long.select(*ids, "date", measure, F.when(fate != SINGLE, F.col("cell")).alias("cell"), fate.alias(FATE))
+
+
+def settle_versions(repeated: DataFrame, measure: str, key: tuple[str, ...] = KEY) -> IngestResult:
+    """Compare the versions of repeated regions: keys on which all agree load once, others are kept out."""
+    ids = [c for c in repeated.columns if c not in ("date", measure, "cell", FATE)]
+    rest = [c for c in ids if c not in key]
+    versions = repeated.groupBy(*key, *rest, "cell").agg(F.first(measure).alias(measure))
+    versions = versions.withColumn("versions", F.count(F.lit(1)).over(Window.partitionBy(*key)))
+    return IngestResult(
+        versions.where("versions = 1").select(*ids, "date", measure),
+        versions.where("versions > 1").select(*ids, "date", "cell", F.lit(DUPLICATE_KEY).alias("reason")),
     )
-    bad = (
-        offered_rows(feed, id_columns)
-        .where(F.col("value").isNull())
-        .select(*ids, "date", "cell")
-        .dropDuplicates()
-        .withColumn("reason", F.lit(BAD_VALUE))
-    )
-    quarantine = bad.unionByName(conflicts).withColumn("feed", F.lit(feed_name))
-    return IngestResult(table, quarantine)
+
+
+def kept_out(bad: DataFrame, conflicts: DataFrame, feed_name: str) -> DataFrame:
+    """The quarantine: identifiers, ``date``, the raw ``cell``, ``reason`` and ``feed``, one row per distinct version."""
+    bad = bad.select(*[c for c in conflicts.columns if c != "reason"]).distinct().withColumn("reason", F.lit(BAD_VALUE))
+    return bad.unionByName(conflicts).withColumn("feed", F.lit(feed_name))
+
+
+def ingest_feed(feed: DataFrame, measure: str, feed_name: str, id_columns: list[str] | None = None,
+                key: tuple[str, ...] = KEY) -> IngestResult:
+    """Typed long table ``ids..., date, <measure>`` and its quarantine, as plans over the feed.
+
+    Each plan scans the feed for itself; :func:`casaflow.plans.loading.load_feed` stores both from one scan.
+    """
+    offered = offered_rows(feed, measure, id_columns, key)
+    settled = settle_versions(offered.where(F.col(FATE) == REPEATED), measure, key)
+    single = offered.where(F.col(FATE) == SINGLE).drop("cell", FATE)
+    return IngestResult(single.unionByName(settled.table), kept_out(offered.where(F.col(FATE) == BAD), settled.quarantine, feed_name))

@@ -1,9 +1,9 @@
-"""The layer tables derived lazily from the feeds in one data folder.
+"""The layer tables of the feeds in one data folder.
 
-Each property is a DataFrame plan, not a materialized table: an analysis that
-needs ``stg_home`` gets the scan, unpivot, parse, conflict check and filter
-fused into its own plan. Refresh jobs materialize the same plans through
-:class:`casaflow.sinks.store.TableStore`.
+Reading the wide feeds is what costs: up to 300 text columns are unpivoted and
+parsed. So the first use of a feed stores its raw table, and every later
+analysis of the same files reads that. Staging and marts are plans over it,
+fused into whatever uses them.
 """
 
 from __future__ import annotations
@@ -11,19 +11,44 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casaflow.layer_sql import layer_sql
 from casaflow.operators.ingest import IngestResult, ingest_feed
 from casaflow.operators.marts import build_mart_growth, build_mart_time_series
 from casaflow.operators.staging import build_staging
-from casaflow.schemas import HOME_FEED, HOME_VALUE, RELEASES, RENT_FEED, RENT_VALUE, TIER_FEED, TIER_VALUE
+from casaflow.plans.loading import load_feed
+from casaflow.schemas import (
+    HOME_FEED,
+    HOME_VALUE,
+    QUARANTINE,
+    RAW_HOME,
+    RAW_RENT,
+    RAW_TIER,
+    RELEASES,
+    RENT_FEED,
+    RENT_VALUE,
+    TIER_FEED,
+    TIER_VALUE,
+)
+from casaflow.sinks.store import TableStore
 from casaflow.sources.feeds import read_published_csv, read_table
 
+#: Part of the id of stored raw tables; to be raised when the rules of loading change.
+LOADING_RULES = 1
 TIER_IDS = ["region_id", "size_rank", "region_name", "region_type", "state_name", "tier"]
 
 
+#: Raw table of each feed, its measure and how it is loaded.
+LOADS = {
+    HOME_FEED: (RAW_HOME, HOME_VALUE, {}),
+    RENT_FEED: (RAW_RENT, RENT_VALUE, {}),
+    TIER_FEED: (RAW_TIER, TIER_VALUE, {"id_columns": TIER_IDS, "key": ("region_id", "tier", "date")}),
+}
+
+
 class Layers:
-    """raw, staging and mart plans over the feeds of ``data_dir``."""
+    """raw, staging and mart tables of the feeds of ``data_dir``."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -32,6 +57,33 @@ class Layers:
     def source(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def version(self, *names: str) -> str:
+        """An id of the files that hold these feeds: their paths, sizes and times. Reads no column."""
+        ids = []
+        for name in names:
+            files = self.source(name).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+            ids.append(files.distinct().agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first())
+        return "-".join(f"{count}.{key or 0:x}" for count, key in ids) + f"-{LOADING_RULES}"
+
+    def load(self, feed: str, store: TableStore | None = None, anew: bool = False) -> tuple[str, str]:
+        """Store a feed's raw table and quarantine, unless they are from the same files, and return the names of both tables."""
+        store = store or self.store
+        table, measure, how = LOADS[feed]
+        names, version = (f"loaded_{table}", f"loaded_{QUARANTINE}_{table}"), self.version(feed)
+        if anew or not all(store.committed_by(name, version) for name in names):
+            load_feed(store, self.source(feed), measure, feed, *names, version, **how)
+        return names
+
+    def _ingested(self, feed: str, rows: DataFrame) -> IngestResult:
+        if not self.data_dir:
+            _, measure, how = LOADS[feed]
+            return ingest_feed(rows, measure, feed, **how)
+        return IngestResult(*[self.store.read(name) for name in self.load(feed)])
+
+    @cached_property
+    def store(self) -> TableStore:
+        return TableStore.from_session(self.spark)
+
     @classmethod
     def from_csv(cls, spark: SparkSession, home_csv: str, rent_csv: str) -> Layers:
         """The layers over two published CSV files."""
@@ -58,16 +110,15 @@ class Layers:
 
     @cached_property
     def home_ingest(self) -> IngestResult:
-        return ingest_feed(self.home_feed, HOME_VALUE, HOME_FEED)
+        return self._ingested(HOME_FEED, self.home_feed)
 
     @cached_property
     def rent_ingest(self) -> IngestResult:
-        return ingest_feed(self.rent_feed, RENT_VALUE, RENT_FEED)
+        return self._ingested(RENT_FEED, self.rent_feed)
 
     @cached_property
     def tier_ingest(self) -> IngestResult:
-        return ingest_feed(self.tier_feed, TIER_VALUE, TIER_FEED, id_columns=TIER_IDS,
-                           key=("region_id", "tier", "date"))
+        return self._ingested(TIER_FEED, self.tier_feed)
 
     @property
     def raw_home(self) -> DataFrame:

@@ -1,117 +1,281 @@
-"""Layer tables stored as Parquet under one shared root, replaced atomically.
+"""Layer tables stored as Parquet under one shared root, replaced atomically, by any number of jobs at once.
 
-Every write goes to a directory of its own that no reader knows yet. A table
-changes only when a one-line commit record is appended to the root's commit
-log, itself a Spark JSON dataset written one file per commit, so a commit is
-a single file appearing at job commit. Readers resolve a table through the
-log: the latest ``replace`` and every ``append`` after it. A stopped write
-therefore leaves only an unreferenced directory, never a partial table, and
-a reader never sees a mix of two builds.
+Every write goes to a folder of its own that no reader knows yet. What counts
+is the catalogue, a small file that lists the folders of every table. A commit
+writes the catalogue with the next number, and only one job can take a number.
+A job that finds its number taken reads what the other has committed and takes
+the next one. So jobs that write at the same time lose nothing, a stopped write
+leaves only a folder that nothing refers to, and a reader never sees a mix of
+two builds.
 
-The log also records which run wrote which layer, which is how an
+Several writes can become visible in one commit (:meth:`TableStore.together`).
+If another job changes what they were derived from, they are repeated.
+
+The catalogue also says which run wrote which layer, which is how an
 interrupted refresh finds the layers it has already finished.
 """
 
 from __future__ import annotations
 
-import time
+import json
+import os
+import threading
 import uuid
+from collections import defaultdict
+from collections.abc import Callable
+from typing import TypeVar
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-LOG_DIR = "_commits"
-LOG_DDL = "table STRING, mode STRING, path STRING, run_id STRING, rows BIGINT, committed_at BIGINT"
+CATALOGUE = "_catalogue"
 WAREHOUSE_CONF = "spark.casaflow.warehouse"
+#: A table in more parts than this is merged into one by the next append.
+MOST_PARTS = 50
+
+Result = TypeVar("Result")
+#: One lock for each store root: jobs of this process that lost a race go on one after the other.
+_turns: defaultdict[str, threading.RLock] = defaultdict(threading.RLock)
 
 
 def warehouse_root(spark: SparkSession) -> str:
-    """The store root: ``spark.casaflow.warehouse`` if set, else Spark's warehouse directory."""
+    """The store root: ``spark.casaflow.warehouse`` if set, else Spark's warehouse directory.
+
+    On a cluster, Spark's own default is a folder of one machine and is refused.
+    """
     root = spark.conf.get(WAREHOUSE_CONF, None)
-    return root or spark.conf.get("spark.sql.warehouse.dir")
+    if root:
+        return root
+    root = spark.conf.get("spark.sql.warehouse.dir")
+    if root.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {WAREHOUSE_CONF} to a folder that all machines share; {root} is on one machine only")
+    return root
 
 
 class TableStore:
-    """Named tables under ``root`` with atomic replace and append."""
+    """Named tables under ``root`` with atomic replace and append.
+
+    An object keeps the catalogue that it read last; :meth:`refresh` shows it
+    what others have committed since. Threads need an object each.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._log: list | None = None
+        self._number = 0
+        self._tables: dict[str, dict] | None = None
+        self._used: set[str] = set()
+        self._pending: set[str] | None = None  # tables written but not yet committed, inside `together`
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> TableStore:
         return cls(spark, warehouse_root(spark))
 
-    # -- commit log ---------------------------------------------------------
+    # -- catalogue ----------------------------------------------------------
 
-    def commits(self, refresh: bool = False) -> list:
-        """The commit records that still count, oldest first: each table's latest replace and the appends after it.
+    def _path(self, name: str):
+        """A file of the catalogue folder, and the file system that holds it."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{CATALOGUE}/{name}")
+        return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-        The log is read once per store object and extended by its own writes;
-        ``refresh`` re-reads it to see other writers' commits. Superseded
-        records stay in the log and never reach the driver.
-        """
-        if self._log is None or refresh:
+    def refresh(self) -> None:
+        """Read the latest catalogue."""
+        folder, files = self._path("")
+        names = [s.getPath().getName() for s in files.listStatus(folder)] if files.exists(folder) else []
+        number = max((int(n[:-5]) for n in names if n.endswith(".json") and not n.startswith(".")), default=0)
+        if number != self._number or self._tables is None:
+            self._number, self._tables = number, {}
+            if number:
+                stream = files.open(self._path(f"{number:012}.json")[0])
+                self._tables = json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+                stream.close()
+
+    def _publish(self, number: int, tables: dict) -> bool:
+        """Write catalogue ``number`` at once and whole; False if another job has written it."""
+        final, files = self._path(f"{number:012}.json")
+        draft, _ = self._path(f".{uuid.uuid4().hex}")
+        text = json.dumps(tables).encode()
+        if files.getScheme() == "file":
+            source, target = draft.toUri().getPath(), final.toUri().getPath()
+            os.makedirs(os.path.dirname(source), exist_ok=True)
+            with open(source, "xb") as out:
+                out.write(text)
             try:
-                log = self.spark.read.schema(LOG_DDL).json(f"{self.root}/{LOG_DIR}")
-            except AnalysisException as error:
-                if error.getCondition() != "PATH_NOT_FOUND":
-                    raise
-                self._log = []
-                return self._log
-            replaced = F.max(F.when(F.col("mode") == "replace", F.col("committed_at"))).over(Window.partitionBy("table"))
-            live = log.withColumn("_from", F.coalesce(replaced, F.lit(0))).where("committed_at >= _from").drop("_from")
-            self._log = sorted(live.collect(), key=lambda r: r.committed_at)
-        return self._log
-
-    def _commit(self, table: str, mode: str, path: str, run_id: str | None, rows: int) -> None:
-        known = self.commits()  # before the write, which the log would otherwise hold already
-        record = [(table, mode, path, run_id, rows, time.time_ns())]
-        commit = self.spark.createDataFrame(record, LOG_DDL)
-        commit.coalesce(1).write.mode("append").json(f"{self.root}/{LOG_DIR}")
-        self._log = [c for c in known if c.table != table or mode != "replace"] + [commit.first()]
-
-    def _visible(self, table: str) -> list:
-        return [c for c in self.commits() if c.table == table]
+                os.link(source, target)
+            except FileExistsError:
+                return False
+            finally:
+                os.unlink(source)
+            return True
+        out = files.create(draft)
+        out.write(bytearray(text))
+        out.close()
+        java = self.spark._jvm
+        no_overwrite = self.spark._sc._gateway.new_array(java.org.apache.hadoop.fs.Options.Rename, 0)
+        try:
+            context = java.org.apache.hadoop.fs.FileContext.getFileContext(final.toUri(), self.spark._jsc.hadoopConfiguration())
+            context.rename(draft, final, no_overwrite)
+        except Exception:
+            if not files.exists(final):
+                raise
+            files.delete(draft, False)
+            return False
+        return True
+
+    def _commit(self, changed: dict[str, dict | None], appended: bool = False, unless: dict[str, int] | None = None) -> bool:
+        """Put ``changed`` tables into the catalogue and take those without an entry out of it.
+
+        False, and no change, if a table in ``unless`` no longer has the version given there.
+        """
+        while True:
+            self.refresh()
+            if unless and any(self._version(table) != version for table, version in unless.items()):
+                return False
+            number, tables = self._number + 1, dict(self._tables)
+            for table, entry in changed.items():
+                if entry is None:
+                    tables.pop(table, None)
+                    continue
+                if appended and table in tables:
+                    entry = {**tables[table], "parts": tables[table]["parts"] + entry["parts"]}
+                tables[table] = {**entry, "version": number}
+            if self._publish(number, tables):
+                self._number, self._tables = number, tables
+                return True
+
+    def _version(self, table: str) -> int:
+        return (self._tables or {}).get(table, {}).get("version", 0)
+
+    def parts(self, table: str) -> list[dict]:
+        """The folders that make up the table, each with its run and number of rows; none if it does not exist."""
+        if self._tables is None:
+            self.refresh()
+        self._used.add(table)
+        return self._tables.get(table, {}).get("parts", [])
 
     def exists(self, table: str) -> bool:
-        return bool(self._visible(table))
+        self.parts(table)
+        return table in self._tables
 
     def committed_by(self, table: str, run_id: str) -> bool:
         """True when the table is exactly what ``run_id`` wrote: not replaced and not appended to since."""
-        visible = self._visible(table)
-        return len(visible) == 1 and visible[0].run_id == run_id
+        return self.exists(table) and {part["run_id"] for part in self.parts(table)} <= {run_id}
+
+    def rows(self, table: str) -> int:
+        """The number of rows, as counted when they were written."""
+        return sum(part["rows"] for part in self.parts(table))
 
     def read(self, table: str) -> DataFrame:
         """The table's current contents."""
-        visible = self._visible(table)
-        if not visible:
+        if not self.exists(table):
             raise KeyError(f"table {table!r} does not exist under {self.root}")
-        return self.spark.read.parquet(*[c.path for c in visible])
+        schema = StructType.fromJson(self._tables[table]["schema"])
+        paths = [f"{self.root}/{part['path']}" for part in self.parts(table)]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     # -- writes ---------------------------------------------------------------
 
-    def _write(self, df: DataFrame, table: str, mode: str, run_id: str | None,
-               cluster_by: list[str] | None) -> int:
-        path = f"{self.root}/{table}/write={uuid.uuid4().hex}"
+    def together(self, steps: Callable[[], Result]) -> Result:
+        """Run ``steps`` and make all that they write to this store visible in one commit.
+
+        Until then only this object shows the new contents. If another job has
+        changed a table that the steps read, they run again on its new
+        contents, so that neither undoes the other's work. Steps that fail
+        leave every table as it was.
+        """
+        if self._pending is not None:
+            return steps()  # part of the steps around these
+        done, result = self._attempt(steps)
+        if not done:
+            with _turns[self.root]:
+                while not done:
+                    done, result = self._attempt(steps)
+        return result
+
+    def _attempt(self, steps: Callable[[], Result]) -> tuple[bool, Result]:
+        self.refresh()
+        before = self._tables
+        self._used, self._pending = set(), set()
+        try:
+            result = steps()
+            changed = {table: self._tables.get(table) for table in self._pending}
+            based_on = {table: before.get(table, {}).get("version", 0) for table in self._used}
+        finally:
+            self._pending, self._tables = None, None
+        return not changed or self._commit(changed, unless=based_on), result
+
+    def _write(self, df: DataFrame, table: str, run_id: str | None, cluster_by: list[str] | None) -> dict:
+        """Write ``df`` to a new folder and return an entry for the catalogue."""
+        path = f"{table}/write={uuid.uuid4().hex}"
         if cluster_by:
             df = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
         # Count on the same pass as the write; observed last so that range
         # sampling does not count rows twice.
         obs = Observation(f"rows_{uuid.uuid4().hex}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-        rows = obs.get["rows"]
-        self._commit(table, mode, path, run_id, rows)
-        return rows
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(f"{self.root}/{path}")
+        return {"schema": df.schema.jsonValue(), "parts": [{"path": path, "run_id": run_id, "rows": obs.get["rows"]}]}
+
+    def _take(self, table: str, entry: dict) -> None:
+        if self._pending is None:
+            self._commit({table: entry})
+        else:
+            self._pending.add(table)
+            self._tables = {**self._tables, table: {**entry, "version": -1}}
 
     def replace(self, df: DataFrame, table: str, run_id: str | None = None,
                 cluster_by: list[str] | None = None) -> int:
         """Replace the table's contents with ``df``; returns the rows written."""
-        return self._write(df, table, "replace", run_id, cluster_by)
+        entry = self._write(df, table, run_id, cluster_by)
+        self._take(table, entry)
+        return entry["parts"][0]["rows"]
 
     def append(self, df: DataFrame, table: str, run_id: str | None = None,
                cluster_by: list[str] | None = None) -> int:
-        """Add ``df``'s rows to the table, creating it if absent; nothing is merged."""
-        return self._write(df, table, "append", run_id, cluster_by)
+        """Add ``df``'s rows to the table, creating it if absent; no rows are merged.
+
+        Appends of several jobs all count. A table in many parts is rewritten as one.
+        """
+        entry = self._write(df, table, run_id, cluster_by)
+        rows = entry["parts"][0]["rows"]
+        if self._pending is None:
+            self._commit({table: entry}, appended=True)
+        elif self.exists(table):
+            self._take(table, {**self._tables[table], "parts": self.parts(table) + entry["parts"]})
+        else:
+            self._take(table, entry)
+        if len(self.parts(table)) > MOST_PARTS:
+            self.together(lambda: self.replace(self.read(table), table, cluster_by=cluster_by))
+        return rows
+
+    def replace_each(self, df: DataFrame, by: str, tables: dict[str, tuple[str, list[str]]], run_id: str | None = None) -> None:
+        """Replace several tables from one pass over ``df``.
+
+        ``tables`` names, for each value of the column ``by``, the table that
+        takes its rows and the columns that this table has.
+        """
+        path = f"{next(iter(tables.values()))[0]}/write={uuid.uuid4().hex}"
+        obs = Observation(f"rows_{uuid.uuid4().hex}")
+        counts = [F.count_if(F.col(by) == value).alias(value) for value in tables]
+        df.observe(obs, *counts).write.mode("errorifexists").partitionBy(by).parquet(f"{self.root}/{path}")
+        found = obs.get
+        for value, (table, columns) in tables.items():
+            part = {"path": f"{path}/{by}={value}", "run_id": run_id, "rows": found[value]}
+            self._take(table, {"schema": df.select(columns).schema.jsonValue(), "parts": [part] if found[value] else []})
+
+    def share(self, source: str, table: str) -> None:
+        """Replace the table's contents with those of ``source``, without copying any row."""
+        if not self.exists(source):
+            raise KeyError(f"table {source!r} does not exist under {self.root}")
+        self._take(table, self._tables[source])
+
+    def rename(self, tables: dict[str, str]) -> None:
+        """Give each table in ``tables`` the name that it has there, replacing what had this name, all in one commit."""
+
+        def steps() -> None:
+            for source, table in tables.items():
+                self.share(source, table)
+                self._pending.add(source)
+                del self._tables[source]
+
+        self.together(steps)

@@ -45,7 +45,7 @@ def test_resumed_refresh_equals_uninterrupted_run(spark, sf0001):
     full_refresh(spark, layers.home_feed, layers.rent_feed, resumed, run_id="b",
                  fail_on_check=False, on_layer=rebuilt.append)
     assert _snapshot(resumed) == _snapshot(whole)
-    assert [c.table for c in resumed.commits() if c.table == "raw_home"] == ["raw_home"]
+    assert resumed.committed_by("raw_home", "b") and rebuilt  # what the first run stored, taken over
 
 
 def test_failed_check_raises_after_report_is_written(spark, sf001):
@@ -116,7 +116,7 @@ def test_append_on_a_new_store_object_adds_rows_once(spark):
     assert store.read("t").count() == 8 and TableStore(spark, root).read("t").count() == 8
     assert not store.committed_by("t", "run")  # more was added than the run wrote
     store.replace(spark.range(2), "t")
-    assert len(TableStore(spark, root).commits()) == 1 and store.read("t").count() == 2
+    assert len(TableStore(spark, root).parts("t")) == 1 and store.read("t").count() == 2
 
 
 def test_a_value_moved_to_another_month_is_another_input(spark):

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from casaflow.operators import growth
-from casaflow.operators.ingest import ingest_feed
+from casaflow.operators.ingest import ingest_feed, offered_rows
 
 
 def _staged(spark, values):
@@ -27,12 +27,13 @@ def test_interpolation_rounds_the_whole_value(spark, first, last, middle):
     assert [(str(r.home_value), r.interpolated) for r in rows] == [(first, False), (middle, True), (last, False)]
 
 
-def test_long_rows_of_regions_that_occur_once_are_not_shuffled(spark, sf001):
+def test_a_load_reads_the_months_once_and_shuffles_no_long_row(spark, sf001):
     feed = spark.read.parquet(f"{sf001}/home_value_feed.parquet")
-    plan = ingest_feed(feed, "home_value", "home").table
-    text = plan._jdf.queryExecution().optimizedPlan().toString()
-    once = text[text.index("Union") : text.index("LeftSemi")]
-    assert "LeftAnti" in once and "Aggregate [region_id" in once and "Window" not in once.split("LeftAnti")[0]
+    plan = offered_rows(feed, "home_value")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ReadSchema") == 2 and plan.count("m_2000_01_31") > 0 and "Window" not in plan
+    above, below = plan.split("+- Generate stack")  # the only shuffle is that of the count over region_id
+    assert "Exchange" not in above and below.count("Exchange hashpartitioning(region_id") == below.count("Exchange hash") == 1
+    assert plan.count("FileScan parquet [region_id#") == 2 and plan.count("ReadSchema: struct<region_id:bigint>") == 1
 
 
 def test_a_month_header_that_is_no_date_fails(spark):
