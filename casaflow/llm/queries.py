@@ -11,6 +11,7 @@ from casaflow.llm import (
     dialogues,
     edit_fingerprints,
     exact_copies,
+    license_scan,
     mixing,
     near_copies,
     packing,
@@ -88,3 +89,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.train(docs, _table(spark, folder, "labels"))
     scored = quality.with_quality(docs, model).select("doc_id", F.col("_quality").alias("quality"))
     return scored.withColumn("kept", F.col("quality") >= 0.5)
+
+
+def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the licenses that every document names."""
+    return license_scan.scan_licenses(_table(spark, folder, "documents"))

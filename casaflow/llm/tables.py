@@ -66,3 +66,19 @@ def slices(batch: pa.RecordBatch, column: str, size: int = 4_000_000) -> Iterato
         held += length
     if first < batch.num_rows:
         yield batch.slice(first)
+
+
+def placed(rows: DataFrame, group: str, order: list[str], name: str) -> DataFrame:
+    """Store ``rows`` with ``place``: how many rows of the same group come before each in ``order``, nulls first.
+
+    All rows are sorted by ranges, so that a group of any size spreads over
+    many tasks; its rows in earlier ranges are added afterwards.
+    """
+    by = [group, *order]
+    in_order = rows.repartitionByRange(*by).sortWithinPartitions(*by).withColumn("_row", F.monotonically_increasing_id())
+    in_order = stored(in_order.withColumn("_range", F.shiftright("_row", 33)), name)
+    starts = in_order.groupBy(F.col(group).alias("_of"), F.col("_range").alias("_in")).agg(F.min("_row").alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.partitionBy("_of").orderBy("_in").rowsBetween(Window.unboundedPreceding, -1)  # one row for each range
+    starts = starts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    found = in_order.join(starts, (F.col("_range") == F.col("_in")) & F.col(group).eqNullSafe(F.col("_of")))
+    return found.select(*rows.columns, (F.col("_before") + F.col("_row") - F.col("_first")).alias("place"))
