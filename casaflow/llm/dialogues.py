@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -32,14 +32,18 @@ def perspectives(turns: DataFrame, turns_per_example: int = TURNS) -> DataFrame:
     no participant and gives no row.
 
     Every part is rendered for all participants of the dialogue. A later part
-    repeats the system turns from before it, equal texts once and at most the
-    first ``turns_per_example``, so that its size stays bounded.
+    repeats the system turns from before it, equal texts once. If these are
+    more than ``turns_per_example``, they are split into lists of that size,
+    which the parts repeat in turn: each part stays bounded and none is lost.
+
+    Markers inside a name or a message are escaped ("<|" becomes "<\\|" and
+    "|>" becomes "\\|>"), so that no message can pass for another turn.
     """
     said = turns.select(
         "conv_id",
         F.coalesce(F.expr("cast(turn as long)"), F.lit(-1).cast("long")).alias("turn"),
-        F.coalesce("role", F.lit("unknown")).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
+        _escaped(F.coalesce("role", F.lit("unknown"))).alias("role"),
+        _escaped(F.coalesce("text", F.lit(""))).alias("text"),
     )
     long = said.groupBy("conv_id").count().where(F.col("count") > turns_per_example)
     long = stored(long.select(F.col("conv_id").alias("of")), "long-dialogues")
@@ -85,16 +89,25 @@ def _parts(said: DataFrame, size: int) -> DataFrame:
     )
     speakers = stored(in_order.where("role <> 'system'").select(F.col("conv_id").alias("of"), F.col("role").alias("speaker")).distinct(), "speakers")
     system = placed.where("role = 'system'").groupBy("conv_id", "text").agg(F.min("place").alias("place"))
-    system = system.withColumn("n", F.row_number().over(Window.partitionBy("conv_id").orderBy("place"))).where(F.col("n") <= size)
-    system = stored(
-        system.groupBy(F.col("conv_id").alias("told")).agg(F.array_sort(F.collect_list(F.struct("place", "text"))).alias("system")), "system-turns"
+    system = system.withColumn("n", F.row_number().over(Window.partitionBy("conv_id").orderBy("place")) - 1)
+    lists = system.groupBy(F.col("conv_id").alias("told"), F.floor(F.col("n") / size).alias("list")).agg(
+        F.array_sort(F.collect_list(F.struct("place", "text"))).alias("system")
     )
+    lists = stored(lists, "system-turns")
+    # a part repeats one of the lists that begin before it
+    begun = lists.groupBy(F.col("told").alias("_of")).agg(F.collect_list(F.col("system")[0]["place"]).alias("begins"))
+    before = F.size(F.filter(F.coalesce("begins", F.array().cast("array<long>")), lambda place: place < F.col("part") * size))
+    parts = parts.join(begun, F.expr("conv_id <=> _of"), "left").withColumn("turn", F.when(before > 0, F.col("part") % before))
     told = F.expr(
         f"""transform(filter(coalesce(system, array()), s -> s.place < part * {size}),
               s -> named_struct('turn', -1L, 'role', 'system', 'text', s.text))"""
     )
     return (
-        parts.join(system, F.expr("conv_id <=> told"), "left")
+        parts.join(lists, F.expr("conv_id <=> told AND turn = list"), "left")
         .join(speakers, F.expr("conv_id <=> of"))
         .select("conv_id", "part", F.size("own").alias("n_turns"), F.concat(told, "own").alias("said"), "speaker")
     )
+
+
+def _escaped(text: Column) -> Column:
+    return F.replace(F.replace(text, F.lit("<|"), F.lit("<\\|")), F.lit("|>"), F.lit("\\|>"))

@@ -4,7 +4,8 @@ A page becomes a row of text blocks. Each block has a cost for calling it
 content and a cost for calling it boilerplate; neighbours pay for getting
 different labels, the more the closer they stand in the page's tree. The
 cheapest labelling of the whole page is a minimum cut between a source
-(content) and a sink (boilerplate), found by augmenting paths.
+(content) and a sink (boilerplate). It follows from a maximum flow, which grows
+along all shortest ways at once, so that long pages take time in proportion.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ ENDS_PARAGRAPH = frozenset(
     "main menu nav ol p pre section table ul".split()
 )
 #: A tag or comment that the end of the page cuts off.
-CUT_OFF = re.compile(r"<!--(?:(?!-->).)*\Z|<(?:[a-zA-Z/!?][^<>]*)?\Z", re.DOTALL)
+CUT_OFF = re.compile(r"<!--.*|<(?:[a-zA-Z/!?][^<>]*)?", re.DOTALL)
 #: What an element's name says about the text in it: positive for content.
 TAG_VOTES = {
     "article": 6.0, "main": 4.0, "nav": -12.0, "footer": -12.0, "header": -5.0, "aside": -12.0, "form": -12.0,
@@ -134,6 +135,8 @@ class BlockParser(HTMLParser):
         self.count += 1
         if tag in ("html", "body"):
             vote = 0.0  # names there describe the whole page
+        elif tag == "header" and any(name == "article" for name, _, _ in self.open):
+            vote = max(vote, 0.0)  # that of the article, with its headline
         elif votes:
             self.hints[self.count] = min(votes)
         self.open.append((tag, self.count, vote))
@@ -163,6 +166,8 @@ class BlockParser(HTMLParser):
             self.linked += len(data) * (self.links > 0)
 
     def close(self) -> None:
+        if self.cdata_elem is None and CUT_OFF.fullmatch(self.rawdata):
+            self.rawdata = ""  # what the parser still waits for the end of
         super().close()
         self._end_block()
         for block in self.blocks:
@@ -215,29 +220,39 @@ def minimum_cut(terminal: list[tuple[float, float]], edges: Iterator[tuple[int,
         near[b][a] = near[b].get(a, 0.0) + capacity
     tiny = 1e-9
     while True:
-        # shortest ways from everything the source still feeds
-        came: dict[int, int] = {node: -1 for node, left in enumerate(source_left) if left > tiny}
-        queue, end = deque(came), None
-        while queue and end is None:
+        # how far each node is from those that the source still feeds
+        level = {node: 0 for node, left in enumerate(source_left) if left > tiny}
+        queue, reached = deque(level), False
+        while queue:
             node = queue.popleft()
+            reached |= sink_left[node] > tiny
             for other, capacity in near[node].items():
-                if capacity > tiny and other not in came:
-                    came[other] = node
-                    if sink_left[other] > tiny:
-                        end = other
-                        break
+                if capacity > tiny and other not in level:
+                    level[other] = level[node] + 1
                     queue.append(other)
-        if end is None:
-            return [node in came for node in range(len(terminal))]
-        way = [end]
-        while came[way[-1]] >= 0:
-            way.append(came[way[-1]])
-        flow = min(source_left[way[-1]], sink_left[end], *(near[a][b] for b, a in zip(way, way[1:])))
-        source_left[way[-1]] -= flow
-        sink_left[end] -= flow
-        for b, a in zip(way, way[1:]):
-            near[a][b] -= flow
-            near[b][a] += flow
+        if not reached:
+            return [node in level for node in range(len(terminal))]
+        # send what fits along ways that lead one step further each time; a node without such a way is not tried again
+        onward = {node: iter(list(near[node])) for node in level}
+        for start in [node for node, steps in level.items() if steps == 0]:
+            way = [start]
+            while way and source_left[start] > tiny:
+                node = way[-1]
+                if sink_left[node] > tiny:
+                    flow = min(source_left[start], sink_left[node], *(near[a][b] for a, b in zip(way, way[1:])))
+                    source_left[start] -= flow
+                    sink_left[node] -= flow
+                    for a, b in zip(way, way[1:]):
+                        near[a][b] -= flow
+                        near[b][a] += flow
+                    full = next((place for place, (a, b) in enumerate(zip(way, way[1:]), 1) if near[a][b] <= tiny), len(way))
+                    del way[full:]
+                    continue
+                other = next((o for o in onward[node] if near[node][o] > tiny and level.get(o) == level[node] + 1), None)
+                if other is None:
+                    way.pop()
+                else:
+                    way.append(other)
 
 
 def main_text(html: str | None) -> str:
@@ -245,7 +260,7 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     parser = BlockParser()
-    parser.feed(CUT_OFF.sub("", html))
+    parser.feed(html)
     parser.close()
     blocks = parser.blocks
     content = minimum_cut([costs(block) for block in blocks], smoothness(blocks))

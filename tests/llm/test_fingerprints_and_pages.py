@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 
 from casaflow.llm import edit_fingerprints as prints
 from casaflow.llm.page_text import extract_pages, main_text, minimum_cut
@@ -102,3 +103,13 @@ def test_extract_pages(spark):
     rows = [(1, "u", PLAIN, "x", "y"), (1, "u", PLAIN, "x", "y"), (None, None, None, None, None), (3, "v", "<p>" + "word " * 50_000, None, None)]
     got = sorted(tuple(r) for r in extract_pages(spark.createDataFrame(rows, schema)).select(*map(lambda c: c, ["n_chars", "text"])).collect())
     assert got == sorted([(len(ARTICLE), ARTICLE)] * 2 + [(0, ""), (249_999, ("word " * 50_000).strip())])
+
+
+def test_scripts_headlines_and_very_long_pages():
+    told = "Some words that make up a paragraph of the story. " * 3
+    assert main_text(f"<script>var a='<!--';</script><article><p>{told}</p></article>") == told.strip()
+    assert main_text(f"<article><header><h1>Its headline</h1></header><p>{told}</p></article>") == f"Its headline {told.strip()}"
+    page = f"<body>{f'<p>{told}</p><ul class=menu><li><a href=x>go home</a></li></ul>' * 20_000}</body>"
+    start = time.perf_counter()
+    assert main_text(page).count("story") == 60_000 and len(page) > 4_000_000
+    assert time.perf_counter() - start < 60
