@@ -44,6 +44,22 @@ def test_views_learn_from_each_other():
     assert (taught == truth).mean() > (alone == truth).mean()
 
 
+def test_a_source_without_labels_changes_the_model(spark):
+    rng = random.Random(4)
+    rows = _rated(rng, 600)
+    labels = spark.createDataFrame([(i, int(good)) for i, _, good in rows[:300]], "doc_id long, quality long")
+    shouted = [(1000 + n, f"{text.upper()} !!! %%% ###", "rare") for n, (_, text, _) in enumerate(rows[:60])]
+    asked = as_documents(spark, [(1, "a quiet evening over the river.", source) for source in ("rare", "s")])
+    bias = []
+    for others in ([], shouted):
+        docs = as_documents(spark, [(i, t, "s") for i, t, _ in rows] + others)
+        model = quality.train(docs, labels)
+        rare, usual = (model.metadata.score(quality.metadata_features(("en", source), 30)[None, :])[0] for source in ("rare", "s"))
+        bias.append(rare - usual)
+    assert bias[1] < bias[0] - 0.1
+    assert quality.with_quality(asked.drop("lang", "n_chars"), model).count() == 2  # columns may be missing
+
+
 def test_without_labels_all_documents_with_words_stay(spark, no_docs):
     labels = spark.createDataFrame([], "doc_id long, quality long")
     docs = as_documents(spark, [(1, "a b", None)])
