@@ -10,6 +10,7 @@ and return what was written, read back.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -424,6 +425,42 @@ def merge_releases_into_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.together(load_and_merge)
 
 
+def concurrent_release_merges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load raw_home and raw_rent, then merge every release in a run of its own, all at the same time; returns the merged values."""
+    layers, store = Layers(spark, data_dir), TableStore.from_session(spark)
+
+    def load() -> None:
+        _load_raw_tables(store, layers)
+        merge.upsert_deliveries(store, layers.releases.limit(0), anew=True)
+
+    store.together(load)
+    dates = [date for (date,) in layers.releases.select("release_date").distinct().collect()]  # one a month
+
+    def run(date: dt.date) -> None:
+        own = layers.releases.where(F.col("release_date").eqNullSafe(F.lit(date)))
+        merge.upsert_deliveries(TableStore(spark, store.root), own)
+
+    with ThreadPoolExecutor(max(len(dates), 1)) as runs:
+        list(runs.map(run, dates))
+    store.refresh()
+    return merge.merged_values(store)
+
+
+def withdraw_release(spark: SparkSession, data_dir: str, release: dt.date = dt.date(2025, 2, 12)) -> DataFrame:
+    """Merge all deliveries, take one release back (default February 2025) and bring every layer in line; returns the values that changed hands."""
+    layers, store = Layers(spark, data_dir), TableStore.from_session(spark)
+
+    def merge_and_withdraw() -> DataFrame:
+        _load_raw_tables(store, layers)
+        merge.upsert_deliveries(store, layers.releases, anew=True)
+        incremental.refresh_marts(store)
+        changed = merge.withdraw_release(store, layers.releases, release, lambda: _load_raw_tables(store, layers))
+        incremental.refresh_layers(store)
+        return changed
+
+    return store.together(merge_and_withdraw)
+
+
 def backfill_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw tables, replay release after release with a check of all layers, and report on each."""
     layers, store = Layers(spark, data_dir), TableStore.from_session(spark)
@@ -552,24 +589,19 @@ def write_clustered_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring both marts up to date with all deliveries, rebuilding only the regions that these touch.
+    """Merge all deliveries into the raw tables and bring both marts up to date, rebuilding only regions whose values changed.
 
-    Stored marts of the same feeds are taken as they are, whether earlier
-    deliveries were merged into them or not; others are built first.
+    Only the slices of the marts with such regions are rewritten.
     """
-    layers = Layers(spark, data_dir)
-    store = TableStore.from_session(spark)
-    fresh = refresh.input_fingerprint(layers.home_feed, layers.rent_feed)
-    merged = f"{fresh}-with-deliveries"
-    for table in (MART_TIME_SERIES, MART_GROWTH):
-        if not store.committed_by(table, fresh) and not store.committed_by(table, merged):
-            store.replace(getattr(layers, table), table, fresh, refresh.CLUSTER_KEYS[table])
-    won = releases.winners(releases.valid_deliveries(layers.releases))
-    refreshed = incremental.refresh_marts(store.read(MART_TIME_SERIES), store.read(MART_GROWTH),
-                                          layers.raw_home, layers.raw_rent, won)
-    for table, mart in zip((MART_TIME_SERIES, MART_GROWTH), refreshed):
-        store.replace(mart, table, merged, refresh.CLUSTER_KEYS[table])
-    return store.read(MART_TIME_SERIES)
+    layers, store = Layers(spark, data_dir), TableStore.from_session(spark)
+
+    def merge_and_refresh() -> DataFrame:
+        _load_raw_tables(store, layers)
+        merge.upsert_deliveries(store, layers.releases, anew=True)
+        incremental.refresh_marts(store)
+        return store.read(MART_TIME_SERIES)
+
+    return store.together(merge_and_refresh)
 
 
 def _delivery_stream(spark: SparkSession, data_dir: str, layers: Layers) -> DataFrame:

@@ -35,8 +35,8 @@ WAREHOUSE_CONF = "spark.casaflow.warehouse"
 MOST_PARTS = 50
 
 Result = TypeVar("Result")
-#: One lock for each store root: jobs of this process that lost a race go on one after the other.
-_turns: defaultdict[str, threading.RLock] = defaultdict(threading.RLock)
+#: A lock for each queue of a store: jobs of this process that would repeat each other's work run one after the other.
+_queues: defaultdict[tuple[str, str], threading.RLock] = defaultdict(threading.RLock)
 
 
 def warehouse_root(spark: SparkSession) -> str:
@@ -166,29 +166,34 @@ class TableStore:
         """The number of rows, as counted when they were written."""
         return sum(part["rows"] for part in self.parts(table))
 
-    def read(self, table: str) -> DataFrame:
-        """The table's current contents."""
+    def read(self, table: str, only: tuple[str, list] | None = None) -> DataFrame:
+        """The table's current contents; ``only`` (a column, its values) keeps to the parts that :meth:`replace_parts` wrote for these."""
         if not self.exists(table):
             raise KeyError(f"table {table!r} does not exist under {self.root}")
         schema = StructType.fromJson(self._tables[table]["schema"])
-        paths = [f"{self.root}/{part['path']}" for part in self.parts(table)]
+        paths = [f"{self.root}/{part['path']}" for part in self.parts(table) if not only or part[only[0]] in only[1]]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     # -- writes ---------------------------------------------------------------
 
-    def together(self, steps: Callable[[], Result]) -> Result:
+    def together(self, steps: Callable[[], Result], queue: str = "") -> Result:
         """Run ``steps`` and make all that they write to this store visible in one commit.
 
         Until then only this object shows the new contents. If another job has
         changed a table that the steps read, they run again on its new
         contents, so that neither undoes the other's work. Steps that fail
         leave every table as it was.
+
+        Jobs of one process that name the same ``queue`` wait for each other
+        from the start; others do so only once they have lost a race.
         """
         if self._pending is not None:
             return steps()  # part of the steps around these
-        done, result = self._attempt(steps)
+        done = False
+        if not queue:
+            done, result = self._attempt(steps)
         if not done:
-            with _turns[self.root]:
+            with _queues[self.root, queue]:
                 while not done:
                     done, result = self._attempt(steps)
         return result
@@ -248,20 +253,33 @@ class TableStore:
             self.together(lambda: self.replace(self.read(table), table, cluster_by=cluster_by))
         return rows
 
+    def _write_each(self, df: DataFrame, table: str, by: str, values: list, run_id: str | None) -> dict:
+        """Write ``df`` once, with a folder for each value of the column ``by``; returns the parts that have rows."""
+        path = f"{table}/write={uuid.uuid4().hex}"
+        obs = Observation(f"rows_{uuid.uuid4().hex}")
+        counts = [F.count_if(F.col(by) == value).alias(str(value)) for value in values]
+        df.observe(obs, *counts).write.mode("errorifexists").partitionBy(by).parquet(f"{self.root}/{path}")
+        rows = obs.get
+        return {v: {"path": f"{path}/{by}={v}", "run_id": run_id, "rows": rows[str(v)], by: v} for v in values if rows[str(v)]}
+
     def replace_each(self, df: DataFrame, by: str, tables: dict[str, tuple[str, list[str]]], run_id: str | None = None) -> None:
         """Replace several tables from one pass over ``df``.
 
         ``tables`` names, for each value of the column ``by``, the table that
         takes its rows and the columns that this table has.
         """
-        path = f"{next(iter(tables.values()))[0]}/write={uuid.uuid4().hex}"
-        obs = Observation(f"rows_{uuid.uuid4().hex}")
-        counts = [F.count_if(F.col(by) == value).alias(value) for value in tables]
-        df.observe(obs, *counts).write.mode("errorifexists").partitionBy(by).parquet(f"{self.root}/{path}")
-        found = obs.get
+        parts = self._write_each(df, next(iter(tables.values()))[0], by, list(tables), run_id)
         for value, (table, columns) in tables.items():
-            part = {"path": f"{path}/{by}={value}", "run_id": run_id, "rows": found[value]}
-            self._take(table, {"schema": df.select(columns).schema.jsonValue(), "parts": [part] if found[value] else []})
+            self._take(table, {"schema": df.select(columns).schema.jsonValue(), "parts": [parts[value]] if value in parts else []})
+
+    def replace_parts(self, df: DataFrame, table: str, by: str, values: list, cluster_by: list[str]) -> None:
+        """Replace the table's parts for some ``values`` of the column ``by``; all others stay as they are."""
+        if not values:
+            return
+        order = [by, *cluster_by]
+        new = self._write_each(df.repartitionByRange(*order).sortWithinPartitions(*order), table, by, values, None)
+        kept = [part for part in self.parts(table) if part.get(by, values[0]) not in values]
+        self._take(table, {"schema": df.drop(by).schema.jsonValue(), "parts": kept + list(new.values())})
 
     def share(self, source: str, table: str) -> None:
         """Replace the table's contents with those of ``source``, without copying any row."""

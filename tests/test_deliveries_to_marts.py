@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from casaflow import jobs
+from casaflow.operators import releases
 from casaflow.operators.marts import build_mart_growth, build_mart_time_series
 from casaflow.operators.quality import FAIL
 from casaflow.operators.staging import build_staging
+from casaflow.plans import incremental
 from casaflow.plans.layers import Layers
 from casaflow.sinks.store import TableStore
 
+MARTS = ("mart_time_series", "mart_growth")
+
 
 @pytest.fixture
 def store(spark, tmp_path):
@@ -31,13 +38,52 @@ def _rows(df):
 
 
 def test_refreshed_marts_equal_a_rebuild(spark, odd, store):
-    jobs.merge_releases_into_raw(spark, odd)
-    want = {table: _rows(mart) for table, mart in _rebuilt(store()).items()}
-    for _ in range(2):  # the second run starts from the marts of the first
+    parts = []
+    for _ in range(2):
         jobs.incremental_mart_refresh(spark, odd)
-        assert {table: _rows(store().read(table)) for table in want} == want
-    written = spark.read.json(f"{store().root}/_commits").where("table = 'mart_growth'")
-    assert written.count() == 3
+        assert {table: _rows(store().read(table)) for table in MARTS} == {table: _rows(mart) for table, mart in _rebuilt(store()).items()}
+        parts.append([store().parts(table) for table in MARTS])
+    assert parts[0] == parts[1]  # nothing changed, so nothing was rewritten
+
+
+def test_a_refresh_rewrites_only_slices_of_changed_regions(spark, sf001, store):
+    jobs.incremental_mart_refresh(spark, sf001)
+    own = store()
+    region, state = own.read("mart_growth").where("date = '2020-01-31'").select("region_id", "state").orderBy("region_id").first()
+    before = own.parts("mart_growth")
+    own.replace(own.read("raw_home").where(f"region_id <> {region} OR date < '2020-01-01'"), "raw_home")  # as if later deliveries had been withdrawn
+    assert 1 <= len(incremental.refresh_marts(own)) <= 3
+    after = store().parts("mart_growth")
+    assert len([part for part in after if part in before]) >= len(before) - 3 and after != before
+    for table, mart in _rebuilt(store()).items():
+        assert _rows(store().read(table)) == _rows(mart)
+    files = store().read("mart_time_series").where(F.col("state") == state).select("_metadata.file_path").distinct().count()
+    assert files <= 2  # a filter on one state reads few files
+
+
+def test_withdrawing_a_release_leaves_no_trace(spark, sf0001, store):
+    release = dt.date(2025, 2, 12)
+    changed = {r[:3]: r[3:] for r in jobs.withdraw_release(spark, sf0001, release).collect()}
+    layers = Layers(spark, sf0001)
+    raw, deliveries = releases.raw_long(layers.raw_home, layers.raw_rent), releases.valid_deliveries(layers.releases)
+    full, rest = ({r[:3]: r[3:] for r in releases.merge_values(raw, releases.winners(own)).collect()}
+                  for own in (deliveries, deliveries.where(F.col("release_date") != release)))
+    assert changed == {key: (value, *rest.get(key, (None, None))) for key, (value, date) in full.items() if date == release} and changed
+    final = store()
+    got = {r[:3]: r[3] for r in releases.raw_long(final.read("raw_home"), final.read("raw_rent")).collect()}
+    assert got == {key: value for key, (value, _) in rest.items()}
+    want = incremental.merged_raw_tables(layers.raw_home, layers.raw_rent, releases.winners(deliveries.where(F.col("release_date") != release)))
+    assert [_rows(final.read(t)) for t in ("raw_home", "raw_rent")] == [_rows(df) for df in want]
+    for table, mart in _rebuilt(final).items():
+        assert _rows(final.read(table)) == _rows(mart)
+    assert final.read("quality_report").count() == 23
+
+
+def test_releases_merged_at_once_equal_one_merge(spark, odd, store):
+    at_once = _rows(jobs.concurrent_release_merges(spark, odd))
+    tables = [_rows(store().read(table)) for table in ("raw_home", "raw_rent", "quarantine_deliveries")]
+    assert at_once == _rows(jobs.merge_releases_into_raw(spark, odd))
+    assert tables == [_rows(store().read(table)) for table in ("raw_home", "raw_rent", "quarantine_deliveries")]
 
 
 def test_replay_reports_what_each_release_changed(spark, sf0001, store):
