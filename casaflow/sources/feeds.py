@@ -46,8 +46,3 @@ def read_published_csv(spark: SparkSession, path: str) -> DataFrame:
     ids = {c.name for c in classify_columns(feed.columns) if c.role == IDENTIFIER}
     missing = [F.when(~F.col(f"`{c}`").isin("", *MISSING_TOKENS), F.col(f"`{c}`")).alias(c) if c in ids else F.col(f"`{c}`") for c in feed.columns]
     return feed.select(*missing)
-
-
-def read_feed_pair(spark: SparkSession, home_path: str, rent_path: str) -> tuple[DataFrame, DataFrame]:
-    """Both wide CSV feeds, home values first."""
-    return read_wide_csv(spark, home_path), read_wide_csv(spark, rent_path)
