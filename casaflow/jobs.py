@@ -472,6 +472,12 @@ def backfill_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.together(load_and_replay)
 
 
+def publish_checked_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish both marts, each region as of the last release at which none of its values was negative."""
+    layers = Layers(spark, data_dir)
+    return backfill.publish_checked_regions(TableStore.from_session(spark), layers.raw_home, layers.raw_rent, layers.releases)
+
+
 def values_as_of_release(spark: SparkSession, data_dir: str, release: dt.date = dt.date(2025, 6, 12)) -> DataFrame:
     """Raw values as they stood once a given release (default June 2025) was applied."""
     return _merged(Layers(spark, data_dir), release)

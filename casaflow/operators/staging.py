@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def build_staging(raw: DataFrame, measure: str) -> DataFrame:
-    """``region_id, region_name, state, date, <measure>`` for raw rows with a non-null state."""
+def build_staging(raw: DataFrame, measure: str, *further: str) -> DataFrame:
+    """``region_id, region_name, state, date, <measure>`` and ``further`` columns for raw rows with a non-null state."""
     return raw.where(
         F.col("state_name").isNotNull() & F.col(measure).isNotNull() & F.col("date").isNotNull()
     ).select(
@@ -21,4 +21,5 @@ def build_staging(raw: DataFrame, measure: str) -> DataFrame:
         F.col("state_name").alias("state"),
         "date",
         measure,
+        *further,
     )
