@@ -37,11 +37,13 @@ from casaflow.schemas import (
     TIER_FEED,
 )
 from casaflow.sinks.store import TableStore
+from casaflow.sources import archive
 from casaflow.streaming import deliveries
 
 #: Table that notes what each feed load read, loaded and kept out.
 LOAD_REPORTS = "load_reports"
 MARKET_SCORECARD = "market_scorecard"
+VALUE_HISTORY = "value_history"
 
 
 # -- reshaping and ingest -----------------------------------------------------
@@ -572,6 +574,13 @@ def refresh_from_csv(spark: SparkSession, home_csv: str, rent_csv: str) -> DataF
     return store.read(MART_TIME_SERIES)
 
 
+def load_file_archive(spark: SparkSession, files: list[archive.ArchivedFile]) -> DataFrame:
+    """Replace value_history with the history of an archive of published CSV files: when each value was current."""
+    store = TableStore.from_session(spark)
+    store.replace(archive.load_archive(spark, files), VALUE_HISTORY)
+    return store.read(VALUE_HISTORY)
+
+
 def append_home_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """raw_home after two appending loads of the home feed into an emptied table."""
     layers = Layers(spark, data_dir)

@@ -20,12 +20,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_wide_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """One wide feed file (or a directory of files with the same header), all columns text.
 
     ``enforceSchema=False`` makes a file whose header differs from the first
     file's an error instead of silently shifting months; feeds with different
     month ranges must be read separately and unioned after unpivoting.
+    Without ``line_breaks`` inside quoted text, a large file is split over many tasks.
     """
     return (
         spark.read.option("header", True)
@@ -33,7 +34,7 @@ def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("inferSchema", False)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
-        .option("multiLine", True)  # names may hold line breaks
+        .option("multiLine", line_breaks)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
