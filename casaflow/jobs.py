@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from casaflow.functions.ratios import growth_rate
 from casaflow.layer_sql import MISSING_CELL_SQL, layer_sql
-from casaflow.operators import growth, markets, models, quality, releases, reshape, series, summaries, tiers
+from casaflow.operators import backtests, growth, markets, models, quality, releases, reshape, series, summaries, tiers
 from casaflow.plans import backfill, incremental, merge, refresh
 from casaflow.plans.layers import Layers
 from casaflow.schemas import (
@@ -251,6 +251,16 @@ def forecast_next_month_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.forecast_next_month_trend(Layers(spark, data_dir).stg_home)
 
 
+def holding_period_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How buyers fared in each region, by the number of years they held."""
+    return backtests.holding_period_returns(Layers(spark, data_dir).stg_home)
+
+
+def backtest_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the trend forecast over all of history, beside those of forecasting no change."""
+    return backtests.backtest_trend_forecast(Layers(spark, data_dir).stg_home)
+
+
 # -- summaries and rankings across regions -------------------------------------
 
 def state_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
