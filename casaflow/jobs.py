@@ -474,14 +474,19 @@ def withdraw_release(spark: SparkSession, data_dir: str, release: dt.date = dt.d
 
 
 def backfill_releases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the raw tables, replay release after release with a check of all layers, and report on each."""
+    """Replay all releases on the feeds, report on every layer after each, and store the layers as the last one leaves them.
+
+    A failed check does not stop the replay.
+    """
     layers, store = Layers(spark, data_dir), TableStore.from_session(spark)
+    report = backfill.release_report(layers.raw_home, layers.raw_rent, layers.releases)
 
-    def load_and_replay() -> DataFrame:
+    def load_and_merge() -> None:  # repeated if another job writes the same tables meanwhile, so the report is made before
         _load_raw_tables(store, layers)
-        return backfill.replay_releases(store, layers.releases)
+        backfill.store_last_state(store, layers.releases)
 
-    return store.together(load_and_replay)
+    store.together(load_and_merge)
+    return report
 
 
 def publish_checked_regions(spark: SparkSession, data_dir: str) -> DataFrame:
