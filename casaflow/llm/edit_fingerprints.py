@@ -106,11 +106,22 @@ def likeness(one: str, other: str) -> float:
     return sum(x == y for x, y in zip(a_notes, b_notes)) / longest if longest else 0.0
 
 
-def band_keys(print_: str, bands: int = 16) -> list[str]:
-    """Keys under which similar fingerprints of the same level meet: the notes of each band of neighbouring samples."""
+def coarser(level: int, notes: str) -> str:
+    """The notes that a fingerprint one level up shares with this one: each of its cells samples one of two neighbours here."""
+    cells = np.arange(len(notes) // 4 + 1, dtype="uint64")
+    kept = cells * np.uint64(2) + (_mixed(cells + np.uint64((level + 1) << 40)) & np.uint64(1))
+    return "".join(notes[2 * cell : 2 * cell + 2] for cell in kept.tolist())
+
+
+def band_keys(print_: str, width: int = 4) -> list[str]:
+    """Keys under which similar fingerprints meet: each run of ``width`` neighbouring notes.
+
+    A fingerprint has keys for its own level and the next, as texts of nearly
+    the same length can lie on both sides of a level's limit.
+    """
     level, notes = print_.split(":")
-    width = 2 * SAMPLES // bands
-    return [f"{level}/{band}:{notes[band * width : (band + 1) * width]}" for band in range(-(-len(notes) // width))]
+    sampled = ((int(level), notes), (int(level) + 1, coarser(int(level), notes)))
+    return [f"{at}/{start}:{own[start : start + 2 * width]}" for at, own in sampled for start in range(0, len(own), 2 * width)]
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:
@@ -207,7 +218,8 @@ def similar_documents(prints: DataFrame, least: float = 0.8) -> DataFrame:
     Fingerprints meet where a band of their samples is equal. In each band's
     group the document with the smallest id stands for the group, and every
     other member is compared with it: a group of any size gives one pair for
-    each member. Returns doc_id, similar_id (the smaller) and likeness.
+    each member. Two members that are alike but unlike the smallest of every
+    group they share are not paired. Returns doc_id, similar_id (the smaller) and likeness.
     """
 
     def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -113,3 +113,18 @@ def test_scripts_headlines_and_very_long_pages():
     start = time.perf_counter()
     assert main_text(page).count("story") == 60_000 and len(page) > 4_000_000
     assert time.perf_counter() - start < 60
+
+
+def test_similar_pairs_share_a_band():
+    """Edited copies of made-up texts, many of which cross the limit between two levels of length."""
+    draw, pairs, met, crossed = random.Random(5), 0, 0, 0
+    for size in [draw.randrange(40, 2_000) for _ in range(700)] + [draw.randrange(250, 262) for _ in range(200)]:
+        text = "".join(draw.choice("abcdefghij klmnop") for _ in range(size))
+        at = draw.randrange(size)
+        edited = text[:at] + draw.choice(["", "x", "some new words"]) + text[at + draw.randrange(size // 12) :]
+        one, other = prints.text_fingerprint(text), prints.text_fingerprint(edited)
+        if prints.likeness(one, other) >= 0.8:
+            pairs += 1
+            met += not set(prints.band_keys(one)).isdisjoint(prints.band_keys(other))
+            crossed += one.split(":")[0] != other.split(":")[0]
+    assert pairs > 200 and crossed > 5 and met >= 0.99 * pairs, (pairs, crossed, met)
