@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from casaflow.functions.ratios import growth_rate
 from casaflow.layer_sql import MISSING_CELL_SQL, layer_sql
-from casaflow.operators import backtests, growth, markets, models, quality, releases, reshape, series, summaries, tiers
+from casaflow.operators import backtests, comparables, growth, markets, models, quality, releases, reshape, series, summaries, tiers
 from casaflow.plans import backfill, incremental, merge, refresh
 from casaflow.plans.layers import Layers
 from casaflow.schemas import (
@@ -554,6 +554,12 @@ def cluster_region_trajectories(spark: SparkSession, data_dir: str) -> DataFrame
     return markets.cluster_trajectories(Layers(spark, data_dir).stg_home)
 
 
+def comparable_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten regions whose monthly changes over five years are most like each region's."""
+    stg = Layers(spark, data_dir).stg_home
+    return comparables.comparable_regions(growth.month_over_month(stg), stg.agg(F.max("date")).scalar())
+
+
 # -- refreshes, appends and streams ---------------------------------------------------
 
 def ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
