@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from casaflow.functions.cells import MISSING_TOKENS
 from casaflow.operators.reshape import IDENTIFIER, classify_columns
+from casaflow.sources.csv_records import csv_records
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,25 +21,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+#: How published files are written. A blank around a cell is part of it.
+CSV_OPTIONS = {"escape": '"', "mode": "FAILFAST", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def read_wide_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """One wide feed file (or a directory of files with the same header), all columns text.
 
-    ``enforceSchema=False`` makes a file whose header differs from the first
-    file's an error instead of silently shifting months; feeds with different
-    month ranges must be read separately and unioned after unpivoting.
-    Without ``line_breaks`` inside quoted text, a large file is split over many tasks.
+    Large files are split over many tasks. Without ``line_breaks`` inside
+    quoted cells this takes one pass less. Files with different headers are an
+    error, as months would shift silently; read them separately and union them
+    after unpivoting.
     """
-    return (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .option("enforceSchema", False)
-        .option("mode", "FAILFAST")
-        .option("multiLine", line_breaks)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    reader = spark.read.options(**CSV_OPTIONS, header=True, inferSchema=False, enforceSchema=False)
+    if not line_breaks:
+        return reader.csv(path)
+    columns = reader.option("multiLine", True).csv(path).columns  # reads the first record only
+    records = csv_records(spark, path)
+    if len(records.where("is_first").select("record").distinct().take(2)) > 1:
+        raise ValueError(f"the files at {path} have different headers")
+    schema = ", ".join("`{}` string".format(name.replace("`", "``")) for name in columns)
+    cells = F.from_csv(F.when(~F.col("is_first"), F.col("record")), schema, CSV_OPTIONS)
+    return records.where("not is_first").select(cells.alias("cells")).select("cells.*")
 
 
 def read_published_csv(spark: SparkSession, path: str) -> DataFrame:
