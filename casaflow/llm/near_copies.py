@@ -96,33 +96,45 @@ def local_groups(sets: Sequence[np.ndarray], sides: np.ndarray, percent: int) ->
     """For each set the first one that it is linked with, directly or over others.
 
     Sets are linked if they share at least ``percent`` of their union. If there
-    are two sides, only sets of different sides are compared.
+    are two sides, only sets of different sides are compared. Linked sets differ
+    in so few elements that they share one of their rarest, so only sets that do
+    are compared: text that all have in common costs nothing.
     """
     sizes = np.array([len(own) for own in sets])
     group = np.arange(len(sets))
-    elements, of = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-    order = np.argsort(elements, kind="stable")
-    holders = of[order]  # the sets that hold each element, element by element
-    _, starts, counts = np.unique(elements[order], return_index=True, return_counts=True)
-    number = np.empty(len(elements), "int64")
-    number[order] = np.repeat(np.arange(len(starts)), counts)
-    ends = np.cumsum(sizes)
+    of, ends = np.repeat(group, sizes), np.cumsum(sizes)
+    starts = ends - sizes
+    _, number, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rarity = np.empty(len(counts), "int64")
+    rarity[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+    number, counts = rarity[number], np.sort(counts)
+    number = number[np.lexsort((number, of))]  # each set from its rarest element to its most common
+    needed = -(-percent * sizes // 100)  # elements that a linked set must share
+    rare = (np.arange(len(number)) - starts[of] <= (sizes - needed)[of]) & (counts[number] > 1)
+    order = np.argsort(number[rare], kind="stable")
+    holders = of[rare][order]  # the sets with each element among their rarest, element by element
+    first = np.searchsorted(number[rare][order], np.arange(len(counts) + 1))
     two_sides = sides.min() != sides.max()
+    held = np.zeros(len(counts), bool)
     for own in range(len(sets)):
         if two_sides and sides[own] != sides[0]:
             continue
-        mine = number[ends[own] - sizes[own] : ends[own]]
-        mine = mine[counts[mine] > 1]
-        if not len(mine):
+        mine = number[starts[own] : ends[own]]
+        keys = mine[rare[starts[own] : ends[own]]]
+        if not len(keys):
             continue
-        shared = np.bincount(np.concatenate([holders[a : a + n] for a, n in zip(starts[mine], counts[mine])]), minlength=len(sets))
-        linked = shared * (100 + percent) >= percent * (sizes + sizes[own])
-        if two_sides:
-            linked &= sides != sides[own]
-        linked[own] = True
-        met = np.unique(group[linked])
-        if len(met) > 1:
-            group[np.isin(group, met)] = met[0]
+        met = np.concatenate([holders[first[key] : first[key + 1]] for key in keys])
+        met = np.unique(met[(group[met] != group[own]) & (sides[met] != sides[own] if two_sides else met > own)])
+        if not len(met):
+            continue
+        held[mine] = True
+        offsets = np.cumsum(sizes[met]) - sizes[met]
+        theirs = np.repeat(starts[met] - offsets, sizes[met]) + np.arange(sizes[met].sum())
+        shared = np.add.reduceat(held[number[theirs]].astype("int64"), offsets)
+        held[mine] = False
+        joined = np.unique(group[[own, *met[shared * (100 + percent) >= percent * (sizes[met] + sizes[own])]]])
+        if len(joined) > 1:
+            group[np.isin(group, joined)] = joined[0]
             if not group.any():
                 break
     return group

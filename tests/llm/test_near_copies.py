@@ -65,6 +65,24 @@ def test_a_copy_without_an_id_does_not_stand_for_the_others(spark):
     assert got == {None: (2, False), 5: (2, False), 3: (2, False), 2: (2, True), 9: (9, True)}
 
 
+def test_families_are_compared_as_by_brute_force():
+    rng = np.random.default_rng(8)
+    pool = rng.integers(0, 2**63, 60).astype("uint64")
+    template = rng.integers(0, 2**63, 30).astype("uint64")  # what all sets of a family have in common
+    for trial in range(60):
+        bases = [rng.choice(pool, rng.integers(1, 40)) for _ in range(4)]
+        sets = [np.unique(np.concatenate([b[rng.random(len(b)) > 0.06], rng.choice(pool, 1), template[: trial % 31]])) for b in bases for _ in range(8)]
+        sides = rng.integers(0, 2, len(sets)) if trial % 2 else np.zeros(len(sets), int)
+        want = list(range(len(sets)))
+        for a, one in enumerate(sets):
+            for b, other in enumerate(sets[:a]):
+                shared = len(np.intersect1d(one, other))
+                if 100 * shared >= 80 * (len(one) + len(other) - shared) and (trial % 2 == 0 or sides[a] != sides[b]):
+                    low, high = sorted((want[a], want[b]))
+                    want = [low if group == high else group for group in want]
+        assert near_copies.local_groups(sets, sides, 80).tolist() == want
+
+
 def test_no_documents(no_docs):
     assert near_copies.near_copies(no_docs).count() == 0
 
