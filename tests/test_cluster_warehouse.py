@@ -12,6 +12,7 @@ from casaflow.sinks import store
 #: Jobs and the number of rows that they return for the feeds below.
 JOBS = {
     "affordability_pressure": 3,
+    "anomaly_flags": 71,
 }
 
 
