@@ -13,6 +13,7 @@ from casaflow.sinks import store
 JOBS = {
     "affordability_pressure": 3,
     "anomaly_flags": 71,
+    "append_home_feed": 432,
 }
 
 
