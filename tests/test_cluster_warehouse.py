@@ -14,6 +14,7 @@ JOBS = {
     "affordability_pressure": 3,
     "anomaly_flags": 71,
     "append_home_feed": 432,
+    "approx_reporting_regions": 144,
 }
 
 
