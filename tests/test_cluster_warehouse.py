@@ -15,6 +15,7 @@ JOBS = {
     "anomaly_flags": 71,
     "append_home_feed": 432,
     "approx_reporting_regions": 144,
+    "approx_state_median_growth": 60,
 }
 
 
