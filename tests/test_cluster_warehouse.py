@@ -16,6 +16,7 @@ JOBS = {
     "append_home_feed": 432,
     "approx_reporting_regions": 144,
     "approx_state_median_growth": 60,
+    "approx_state_quantiles": 72,
 }
 
 
