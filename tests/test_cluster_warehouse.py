@@ -17,6 +17,7 @@ JOBS = {
     "approx_reporting_regions": 144,
     "approx_state_median_growth": 60,
     "approx_state_quantiles": 72,
+    "build_mart_growth": 216,
 }
 
 
