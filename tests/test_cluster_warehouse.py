@@ -18,6 +18,7 @@ JOBS = {
     "approx_state_median_growth": 60,
     "approx_state_quantiles": 72,
     "build_mart_growth": 216,
+    "build_stg_home": 216,
 }
 
 
