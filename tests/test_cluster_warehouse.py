@@ -19,6 +19,7 @@ JOBS = {
     "approx_state_quantiles": 72,
     "build_mart_growth": 216,
     "build_stg_home": 216,
+    "backtest_trend_forecast": 174,
 }
 
 
