@@ -21,6 +21,7 @@ JOBS = {
     "build_stg_home": 216,
     "backtest_trend_forecast": 174,
     "build_mart_time_series": 216,
+    "build_stg_rent": 216,
 }
 
 
