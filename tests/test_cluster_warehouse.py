@@ -22,6 +22,7 @@ JOBS = {
     "backtest_trend_forecast": 174,
     "build_mart_time_series": 216,
     "build_stg_rent": 216,
+    "cagr_by_region": 3,
 }
 
 
