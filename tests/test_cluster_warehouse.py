@@ -23,6 +23,7 @@ JOBS = {
     "build_mart_time_series": 216,
     "build_stg_rent": 216,
     "cagr_by_region": 3,
+    "calendar_yoy_home": 216,
 }
 
 
