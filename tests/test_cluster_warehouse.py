@@ -24,6 +24,7 @@ JOBS = {
     "build_stg_rent": 216,
     "cagr_by_region": 3,
     "calendar_yoy_home": 216,
+    "correlation_with_state": 3,
 }
 
 
