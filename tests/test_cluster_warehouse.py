@@ -25,6 +25,7 @@ JOBS = {
     "cagr_by_region": 3,
     "calendar_yoy_home": 216,
     "correlation_with_state": 3,
+    "drawdown_from_peak": 216,
 }
 
 
