@@ -26,6 +26,7 @@ JOBS = {
     "calendar_yoy_home": 216,
     "correlation_with_state": 3,
     "drawdown_from_peak": 216,
+    "event_window_change": 3,
 }
 
 
