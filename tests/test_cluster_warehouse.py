@@ -27,6 +27,7 @@ JOBS = {
     "correlation_with_state": 3,
     "drawdown_from_peak": 216,
     "event_window_change": 3,
+    "forecast_next_month_trend": 3,
 }
 
 
