@@ -28,6 +28,7 @@ JOBS = {
     "drawdown_from_peak": 216,
     "event_window_change": 3,
     "forecast_next_month_trend": 3,
+    "forecast_seasonal_model": 72,
 }
 
 
