@@ -29,6 +29,7 @@ JOBS = {
     "event_window_change": 3,
     "forecast_next_month_trend": 3,
     "forecast_seasonal_model": 72,
+    "holding_period_returns": 15,
 }
 
 
