@@ -30,6 +30,7 @@ JOBS = {
     "forecast_next_month_trend": 3,
     "forecast_seasonal_model": 72,
     "holding_period_returns": 15,
+    "growth_deciles": 180,
 }
 
 

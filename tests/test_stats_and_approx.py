@@ -80,3 +80,10 @@ def test_sample_keeps_whole_regions_within_bound(spark, sf001):
     whole = stg.join(kept, "region_id", "left_semi")
     assert sorted(whole.collect()) == sorted(sample.collect())
     assert sorted(jobs.sample_region_series(spark, sf001).collect()) == sorted(sample.collect())
+
+
+def test_stored_rows_are_ranked_without_a_broadcast(spark, tmp_path, capsys):
+    _rows(spark)[1].write.parquet(f"{tmp_path}/rows")
+    descending_rank(spark.read.parquet(f"{tmp_path}/rows"), ["g"], "v").explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    assert "SortMergeJoin" in joins[0]  # the outermost one
