@@ -31,6 +31,7 @@ JOBS = {
     "forecast_seasonal_model": 72,
     "holding_period_returns": 15,
     "growth_deciles": 180,
+    "cluster_region_trajectories": 3,
 }
 
 

@@ -41,6 +41,12 @@ def test_a_known_season_is_removed_and_forecast(spark):
     assert all(abs(r.forecast / v - 1) < 0.01 for r, v in zip(ahead, values[84:]))
 
 
+def test_fewer_courses_than_groups(spark):
+    up, down = ([100 * f**m for m in range(61)] for f in (1.01, 0.99))
+    for series, groups in (({1: up, 2: down, 3: up}, {1: 0, 2: 1, 3: 0}), ({1: up, 2: up}, {1: 0, 2: 0})):
+        assert {r.region_id: r.group for r in markets.cluster_trajectories(_staged(spark, series)).collect()} == groups
+
+
 def test_alike_courses_form_groups(spark):
     up, down = ([100 * f**m for m in range(61)] for f in (1.01, 0.99))
     series = {r: [v * (r + 1) for v in (up if r % 3 else down)] for r in range(12)} | {99: up[:30]}
