@@ -32,6 +32,7 @@ JOBS = {
     "holding_period_returns": 15,
     "growth_deciles": 180,
     "cluster_region_trajectories": 3,
+    "concurrent_release_merges": 434,
 }
 
 
