@@ -33,6 +33,7 @@ JOBS = {
     "growth_deciles": 180,
     "cluster_region_trajectories": 3,
     "concurrent_release_merges": 434,
+    "comparable_markets": 6,
 }
 
 
