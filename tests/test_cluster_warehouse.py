@@ -34,6 +34,7 @@ JOBS = {
     "cluster_region_trajectories": 3,
     "concurrent_release_merges": 434,
     "comparable_markets": 6,
+    "backfill_releases": 2,
 }
 
 
